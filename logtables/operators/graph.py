@@ -7,7 +7,7 @@ checkpoint folder), so a lost executor recomputes at most a few rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logtables.session import shared_dir
@@ -49,18 +49,18 @@ def pagerank(
     edges: DataFrame,
     nodes: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_rounds: int = 400,
-    cut_every: int = 10,
+    tol: float = 1e-9,
+    max_rounds: int = 300,
 ) -> DataFrame:
     """PageRank over weighted edges (src, dst, weight) and a node list (node).
 
     Each node passes its rank along its out-edges in proportion to their
     weight; the rank of nodes without out-edges and the teleport share are
     spread evenly over all nodes. Iterates until the summed absolute change
-    falls below ``tol``. Ranks are cached between rounds and checkpointed every
-    ``cut_every`` rounds. Only two numbers per round (the change and the rank
-    held by nodes without out-edges) come back to the driver. Returns
+    falls below ``tol``. Each round's ranks are checkpointed, which keeps the
+    plan of the next round as short as the first. Only two numbers per round (the change and the rank
+    held by nodes without out-edges) come back to the driver, observed on the
+    same pass that writes the checkpoint. Returns
     (node, score, out_edges) with scores summing to 1.
     """
     nodes = _cut(nodes.select("node").distinct())
@@ -87,11 +87,15 @@ def pagerank(
             "_sink",
             F.col("score").alias("_old"),
         )
-        new = _cut(new) if (i + 1) % cut_every == 0 else new.persist()
-        delta, dangling = new.agg(
-            F.sum(F.abs(F.col("score") - F.col("_old"))), F.coalesce(F.sum(F.when(F.col("_sink"), F.col("score"))), F.lit(0.0))
-        ).collect()[0]
-        ranks.unpersist()
+        obs = Observation(f"pagerank_round_{i}")
+        new = _cut(
+            new.observe(
+                obs,
+                F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"),
+                F.coalesce(F.sum(F.when(F.col("_sink"), F.col("score"))), F.lit(0.0)).alias("dangling"),
+            )
+        )
+        delta, dangling = obs.get["delta"], obs.get["dangling"]
         ranks = new.drop("_old")
         if delta < tol:
             break

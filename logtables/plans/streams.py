@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from logtables.operators.parsing import DEVICE_TOPIC, WEBLOG_TOPICS, access_status, parse_access_records, parse_device_records
 from logtables.schemas import ACCESS_COLUMNS
 from logtables.session import prepare, run_dir
-from logtables.sinks.files import append
 from logtables.sources.bus import replay_stream, select_topics
 from logtables.streaming import windows
 from logtables.streaming.land import each_batch, land, run
@@ -92,18 +91,19 @@ def publish_running_totals(parsed: DataFrame, out: str, view: str | None = None,
 
 
 def count_batches(records: DataFrame, out: str, trigger=None) -> DataFrame:
-    """Land each micro-batch's parsed access-log rows and record its counts.
-
-    Per batch, the records and the rows that parse are counted by an
-    observation on the same pass that writes the rows (no second pass), and
-    one (batch_hour, records, valid_rows) row is appended to ``<out>/counts``;
-    batch_hour is the start of the hour of the batch's earliest record time.
-    Rows land in ``<out>/table/batch=<id>``, one folder per micro-batch, so a
-    batch without valid rows writes no data file and a batch's files can be
-    found, replaced or dropped as a unit.
+    """Land each micro-batch's parsed access-log rows and count records and valid rows per batch.
+
+    The counts are taken by an observation on the same pass that writes the
+    rows (no second pass over the batch). Rows land in
+    ``<out>/table/batch=<id>``, one folder per micro-batch, so a batch without
+    valid rows writes no data file. When the stream stops, one
+    (batch_hour, records, valid_rows) row per batch is written to
+    ``<out>/counts``; batch_hour is the start of the hour of the batch's
+    earliest record time.
     """
     spark = records.sparkSession
     status = access_status(select_topics(records, WEBLOG_TOPICS), keep=["timestamp"])
+    counts: list[tuple] = []
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         obs = Observation(f"batch_{batch_id}")
@@ -117,15 +117,13 @@ def count_batches(records: DataFrame, out: str, trigger=None) -> DataFrame:
         rows.write.mode("append").partitionBy("batch").parquet(f"{out}/table")
         m = obs.get
         if m.get("records", 0):
-            row = spark.createDataFrame(
-                [(batch_id, m["first"], m["records"], m["valid_rows"])],
-                "batch_id long, first timestamp, records long, valid_rows long",
-            )
-            row.coalesce(1).write.mode("append").parquet(f"{out}/counts")
+            counts.append((batch_id, m["first"], m["records"], m["valid_rows"]))
 
     run(each_batch(status, on_batch, f"{out}/checkpoint", trigger))
-    counts = spark.read.parquet(f"{out}/counts")
-    return counts.select(F.date_trunc("hour", "first").alias("batch_hour"), "records", "valid_rows")
+    table = spark.createDataFrame(counts, "batch_id long, first timestamp, records long, valid_rows long")
+    table.coalesce(1).write.mode("append").parquet(f"{out}/counts")
+    done = spark.read.parquet(f"{out}/counts")
+    return done.select(F.date_trunc("hour", "first").alias("batch_hour"), "records", "valid_rows")
 
 
 # Jobs that replay a stored records table directly.

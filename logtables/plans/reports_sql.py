@@ -75,15 +75,15 @@ GROUP BY responseCode
 """
 
 CLIENT_SESSIONS_SQL = f"""
-WITH ordered AS (
-  SELECT *, lag(request_time) OVER (PARTITION BY ipAddress ORDER BY request_time) AS prev FROM {TIMED_ONLY}),
+WITH times AS (SELECT DISTINCT ipAddress, request_time FROM {TIMED_ONLY}),
 marked AS (
-  SELECT *, sum(CASE WHEN prev IS NULL OR request_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
-              OVER (PARTITION BY ipAddress ORDER BY request_time ROWS UNBOUNDED PRECEDING) AS session_no
-  FROM ordered)
+  SELECT ipAddress, request_time,
+         sum(CASE WHEN prev IS NULL OR request_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+           OVER (PARTITION BY ipAddress ORDER BY request_time ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM (SELECT *, lag(request_time) OVER (PARTITION BY ipAddress ORDER BY request_time) AS prev FROM times))
 SELECT ipAddress, min(request_time) AS session_start, max(request_time) AS session_end, count(*) AS requests,
        CAST(sum(contentSize) AS BIGINT) AS bytes, count(DISTINCT endpoint) AS paths
-FROM marked GROUP BY ipAddress, session_no
+FROM {TIMED_ONLY} JOIN marked USING (ipAddress, request_time) GROUP BY ipAddress, session_no
 """
 
 TRAFFIC_ROLLUP_DAY_HOUR_SQL = f"""
@@ -218,12 +218,14 @@ FROM steps GROUP BY 1, 2
 
 DEVICE_APP_SESSIONS_SQL = """
 WITH rows AS (SELECT deviceId, appName, time FROM device_landed WHERE appName IS NOT NULL AND time <> 0),
+times AS (SELECT DISTINCT deviceId, appName, time FROM rows),
 marked AS (
-  SELECT *, sum(CASE WHEN prev IS NULL OR time - prev > 1800000 THEN 1 ELSE 0 END)
-              OVER (PARTITION BY deviceId, appName ORDER BY time ROWS UNBOUNDED PRECEDING) AS session_no
-  FROM (SELECT *, lag(time) OVER (PARTITION BY deviceId, appName ORDER BY time) AS prev FROM rows))
+  SELECT deviceId, appName, time,
+         sum(CASE WHEN prev IS NULL OR time - prev > 1800000 THEN 1 ELSE 0 END)
+           OVER (PARTITION BY deviceId, appName ORDER BY time ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM (SELECT *, lag(time) OVER (PARTITION BY deviceId, appName ORDER BY time) AS prev FROM times))
 SELECT deviceId, appName, min(time) AS session_start, max(time) AS session_end, count(*) AS events
-FROM marked GROUP BY deviceId, appName, session_no
+FROM rows JOIN marked USING (deviceId, appName, time) GROUP BY deviceId, appName, session_no
 """
 
 DEVICE_RETENTION_COHORTS_SQL = """

@@ -19,6 +19,7 @@ from logtables.functions.access import (
     request_time,
     status_class,
 )
+from logtables.operators.ranking import top_n_per_group
 from logtables.operators.sessions import assign_sessions
 from logtables.schemas import ACCESS_COLUMNS
 
@@ -232,11 +233,12 @@ def daily_client_rank(logs: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` busiest clients of each UTC day, with their share of the day."""
     df = with_request_time(logs)
     counts = df.groupBy(F.to_date("request_time").alias("day"), "ipAddress").agg(F.count(F.lit(1)).alias("requests"))
-    w = Window.partitionBy("day").orderBy(F.col("requests").desc(), F.col("ipAddress").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).withColumn(
-        "share", F.col("requests") / F.sum("requests").over(Window.partitionBy("day"))
-    )
-    return ranked.where(F.col("rank") <= n).select("day", "rank", "ipAddress", "requests", "share")
+    totals = df.groupBy(F.to_date("request_time").alias("day")).agg(F.count(F.lit(1)).alias("_total"))
+    order = [F.col("requests").desc(), F.col("ipAddress").asc()]
+    ranked = top_n_per_group(counts, ["day"], order, n, key=["ipAddress"])
+    # One row per day: small enough to broadcast whatever the data volume.
+    ranked = ranked.join(F.broadcast(totals), "day")
+    return ranked.select("day", "rank", "ipAddress", "requests", (F.col("requests") / F.col("_total")).alias("share"))
 
 
 def count_copies(logs: DataFrame) -> DataFrame:

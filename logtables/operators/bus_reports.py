@@ -69,12 +69,17 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
 
 def hot_keys(records: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` keys with the most rows per topic and their share of the topic's rows."""
+    from logtables.operators.ranking import top_n_per_group
+
     per_key = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
-    total = F.sum("records").over(Window.partitionBy("topic"))
-    df = per_key.withColumn("share", F.col("records") / total).where(F.col("key").isNotNull())
-    w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
-    df = df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-    return df.select("topic", "rank", decode_utf8(F.col("key")).alias("key_text"), "records", "share")
+    totals = per_key.groupBy("topic").agg(F.sum("records").alias("_total"))
+    order = [F.col("records").desc(), F.col("key").asc()]
+    top = top_n_per_group(per_key.where(F.col("key").isNotNull()), ["topic"], order, n, key=["key"])
+    # One row per topic: small enough to broadcast whatever the data volume.
+    df = top.join(F.broadcast(totals), "topic")
+    return df.select(
+        "topic", "rank", decode_utf8(F.col("key")).alias("key_text"), "records", (F.col("records") / F.col("_total")).alias("share")
+    )
 
 
 def partition_skew(records: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtables.functions.device import event_date
-from logtables.operators.sessions import assign_sessions
+from logtables.operators.ranking import top_n_per_group
+from logtables.operators.sessions import assign_sessions, previous_in_session
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -70,17 +71,20 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def travel_distance(events: DataFrame) -> DataFrame:
+def travel_distance(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     """Kilometres moved per (deviceId, event_date) between consecutive positioned events.
 
     Exact repeat rows count once; rows are ordered by time, then lat, then lng.
+    Consecutive rows are paired inside hourly slices in parallel, so a device
+    sending a large share of all events is not one task per day.
     """
     df = events.where(has_position() & (F.col("time") != 0)).select(
         "deviceId", "event_date", "time", "lat", "lng"
     ).distinct()
-    w = Window.partitionBy("deviceId", "event_date").orderBy("time", "lat", "lng")
-    df = df.withColumn("_plat", F.lag("lat").over(w)).withColumn("_plng", F.lag("lng").over(w))
-    step = F.when(F.col("_plat").isNotNull(), haversine_km(F.col("_plat"), F.col("_plng"), F.col("lat"), F.col("lng")))
+    df = df.withColumn("_pos", F.struct("lat", "lng"))
+    df = previous_in_session(df, ["deviceId", "event_date"], "time", "_pos", gap=1 << 62, bucket=bucket_ms, order=["lat", "lng"])
+    prev = F.col("_prev_value")
+    step = F.when(prev.isNotNull(), haversine_km(prev["lat"], prev["lng"], F.col("lat"), F.col("lng")))
     return df.groupBy("deviceId", "event_date").agg(
         F.count(F.lit(1)).alias("points"), F.coalesce(F.sum(step), F.lit(0.0)).alias("distance_km")
     )
@@ -112,9 +116,9 @@ def top_apps_per_day(events: DataFrame, n: int = 5) -> DataFrame:
     counts = events.where(F.col("appName").isNotNull()).groupBy("event_date", "appName").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("deviceId").alias("devices")
     )
-    w = Window.partitionBy("event_date").orderBy(F.col("events").desc(), F.col("appName").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= n).select("event_date", "rank", "appName", "events", "devices")
+    order = [F.col("events").desc(), F.col("appName").asc()]
+    ranked = top_n_per_group(counts, ["event_date"], order, n, key=["appName"])
+    return ranked.select("event_date", "rank", "appName", "events", "devices")
 
 
 def approx_distinct_devices_per_app(events: DataFrame, rsd: float = 0.01) -> DataFrame:

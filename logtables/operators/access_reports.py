@@ -235,7 +235,7 @@ def daily_client_rank(logs: DataFrame, n: int = 10) -> DataFrame:
     counts = df.groupBy(F.to_date("request_time").alias("day"), "ipAddress").agg(F.count(F.lit(1)).alias("requests"))
     totals = df.groupBy(F.to_date("request_time").alias("day")).agg(F.count(F.lit(1)).alias("_total"))
     order = [F.col("requests").desc(), F.col("ipAddress").asc()]
-    ranked = top_n_per_group(counts, ["day"], order, n, key=["ipAddress"])
+    ranked = top_n_per_group(counts, ["day"], order, n)
     # One row per day: small enough to broadcast whatever the data volume.
     ranked = ranked.join(F.broadcast(totals), "day")
     return ranked.select("day", "rank", "ipAddress", "requests", (F.col("requests") / F.col("_total")).alias("share"))

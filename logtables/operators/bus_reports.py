@@ -74,7 +74,7 @@ def hot_keys(records: DataFrame, n: int = 10) -> DataFrame:
     per_key = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     totals = per_key.groupBy("topic").agg(F.sum("records").alias("_total"))
     order = [F.col("records").desc(), F.col("key").asc()]
-    top = top_n_per_group(per_key.where(F.col("key").isNotNull()), ["topic"], order, n, key=["key"])
+    top = top_n_per_group(per_key.where(F.col("key").isNotNull()), ["topic"], order, n)
     # One row per topic: small enough to broadcast whatever the data volume.
     df = top.join(F.broadcast(totals), "topic")
     return df.select(

@@ -117,7 +117,7 @@ def top_apps_per_day(events: DataFrame, n: int = 5) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.count_distinct("deviceId").alias("devices")
     )
     order = [F.col("events").desc(), F.col("appName").asc()]
-    ranked = top_n_per_group(counts, ["event_date"], order, n, key=["appName"])
+    ranked = top_n_per_group(counts, ["event_date"], order, n)
     return ranked.select("event_date", "rank", "appName", "events", "devices")
 
 

@@ -1,9 +1,10 @@
 """Exact top-n per group without sending a whole group to one task.
 
-Rows are first ranked inside (group, hash of the row's key mod ``spread``)
-slices, keeping the first n of each slice; the group's true first n are among
-those candidates, so only at most n x ``spread`` rows per group reach the final
-ranking, however many rows the group holds.
+``row_number() <= n`` over a window partitioned by the group is planned by
+Spark with a partial group limit before the shuffle: every task keeps at most n
+rows per group, so a group's final ranking sees at most n rows per map task,
+however many rows the group holds (visible as ``WindowGroupLimit`` on both
+sides of the exchange in the physical plan).
 """
 
 from __future__ import annotations
@@ -19,24 +20,13 @@ def top_n_per_group(
     group: Sequence[str],
     order: Sequence[Column],
     n: int,
-    key: Sequence[str],
-    spread: int = 64,
     rank_col: str = "rank",
 ) -> DataFrame:
     """The first ``n`` rows of each group by ``order``, numbered 1..n in ``rank_col``.
 
-    ``key`` names columns that identify a row within its group (used to
-    spread the first ranking). ``order`` must end in a tie-breaker that makes
-    the order total, so the result is exact and deterministic.
+    ``order`` must end in a tie-breaker that makes the order total, so the
+    result is exact and deterministic.
     """
-    slice_col = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(spread))
-    local = Window.partitionBy(*group, "_slice").orderBy(*order)
-    candidates = (
-        df.withColumn("_slice", slice_col)
-        .withColumn("_local", F.row_number().over(local))
-        .where(F.col("_local") <= n)
-        .drop("_slice", "_local")
-    )
-    final = Window.partitionBy(*group).orderBy(*order)
-    ranked = candidates.withColumn(rank_col, F.row_number().over(final).cast("int"))
+    w = Window.partitionBy(*group).orderBy(*order)
+    ranked = df.withColumn(rank_col, F.row_number().over(w).cast("int"))
     return ranked.where(F.col(rank_col) <= n)

@@ -157,10 +157,21 @@ def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 17) -
 
 
 def landing_volume(weblog: DataFrame, device: DataFrame) -> DataFrame:
-    """Records, landed rows, rejects and payload bytes per (topic, UTC day of record time)."""
+    """Records, landed rows, rejects and payload bytes per (topic, UTC day of record time).
+
+    A weblog-topic record lands when its line parses; a device-topic record
+    when its message decodes; records of any other topic are counted but never
+    land.
+    """
+    from logtables.operators.parsing import WEBLOG_TOPICS
+
     keep = ["topic", "timestamp", "value"]
-    w = access_status(weblog.select(*keep), keep=keep).select(*keep, F.col("parsed").alias("_ok"))
-    d = device_status(device.select(*keep), keep=keep).select(*keep, (F.col("status") == "ok").alias("_ok"))
+    w = access_status(weblog.select(*keep), keep=keep).select(
+        *keep, (F.col("parsed") & F.col("topic").isin(*WEBLOG_TOPICS)).alias("_ok")
+    )
+    d = device_status(device.select(*keep), keep=keep).select(
+        *keep, ((F.col("status") == "ok") & (F.col("topic") == DEVICE_TOPIC)).alias("_ok")
+    )
     df = w.unionByName(d)
     out = df.groupBy("topic", F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -170,6 +181,15 @@ def landing_volume(weblog: DataFrame, device: DataFrame) -> DataFrame:
     return out.select("topic", "day", "records", "landed", (F.col("records") - F.col("landed")).alias("rejected"), "bytes")
 
 
+def rejects_per_day(access_rejects: DataFrame, device_rejects: DataFrame) -> DataFrame:
+    """Rejected records per (UTC day of record time, topic, reason) from both parsers."""
+    a = access_rejects.select("topic", "timestamp", "reason")
+    d = device_rejects.select("topic", "timestamp", "reason")
+    return a.unionByName(d).groupBy(F.to_date("timestamp").alias("day"), "topic", "reason").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+
+
 def delay_band(delay_seconds) -> "F.Column":
     return (
         F.when(delay_seconds.isNull(), F.lit("no_time"))

@@ -58,15 +58,16 @@ def parse_access_records(records: DataFrame, keep: Iterable[str] = (), on_error:
     return df.select(*[F.col(f"_p.{c}").alias(c) for c in ACCESS_COLUMNS], *keep)
 
 
-def access_rejects(records: DataFrame) -> DataFrame:
+def access_rejects(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Records the access-log parser drops, with the line and the reason.
 
     ``line`` is the value as text (null for a null value); ``reason`` is
-    ``null_value``, ``no_match`` or ``bad_size``.
+    ``null_value``, ``no_match`` or ``bad_size``. ``keep`` adds record columns.
     """
-    df = records.select("topic", "partition", "offset", _text(records).alias("line"))
-    df = _access_parsed(df, ["topic", "partition", "offset"], "line")
-    df = df.select("topic", "partition", "offset", "line", reject_reason(F.col("line"), F.col("_p")).alias("reason"))
+    cols = ["topic", "partition", "offset", *keep]
+    df = records.select(*cols, _text(records).alias("line"))
+    df = _access_parsed(df, cols, "line")
+    df = df.select(*cols, "line", reject_reason(F.col("line"), F.col("_p")).alias("reason"))
     return df.where(F.col("reason").isNotNull())
 
 
@@ -123,12 +124,11 @@ def device_status(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
                      *[F.col(f"_p.{c}").alias(c) for c in DEVICE_COLUMNS])
 
 
-def device_rejects(records: DataFrame) -> DataFrame:
+def device_rejects(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Records the device decoder deems bad, with the message and the reason.
 
-    ``reason`` is ``null_value``, ``not_object`` or ``bad_field``.
+    ``reason`` is ``null_value``, ``not_object`` or ``bad_field``. ``keep`` adds record columns.
     """
-    df = device_status(records, keep=["topic", "partition", "offset"])
-    return df.where(F.col("status") != "ok").select(
-        "topic", "partition", "offset", "message", F.col("status").alias("reason")
-    )
+    cols = ["topic", "partition", "offset", *keep]
+    df = device_status(records, keep=cols)
+    return df.where(F.col("status") != "ok").select(*cols, "message", F.col("status").alias("reason"))

@@ -227,9 +227,18 @@ def sample_access_records(spark: SparkSession, tables_dir: str, fraction: float
 
 
 def landing_volume_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    weblog = _records(spark, tables_dir, "weblog_records")
+    device = _records(spark, tables_dir, "device_records")
+    return br.landing_volume(weblog, device)
+
+
+def rejected_lines_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected access lines and device messages per day, topic and reason: parser health over time."""
+    from logtables.operators.parsing import access_rejects, device_rejects
+
     weblog = br.select_weblog(_records(spark, tables_dir, "weblog_records"))
     device = br.select_device(_records(spark, tables_dir, "device_records"))
-    return br.landing_volume(weblog, device)
+    return br.rejects_per_day(access_rejects(weblog, keep=["timestamp"]), device_rejects(device, keep=["timestamp"]))
 
 
 def late_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

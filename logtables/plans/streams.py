@@ -91,36 +91,41 @@ def publish_running_totals(parsed: DataFrame, out: str, view: str | None = None,
 
 
 def count_batches(records: DataFrame, out: str, trigger=None) -> DataFrame:
-    """Land each micro-batch's parsed access-log rows and count records and valid rows per batch.
-
-    The counts are taken by an observation on the same pass that writes the
-    rows (no second pass over the batch). Rows land in
-    ``<out>/table/batch=<id>``, one folder per micro-batch, so a batch without
-    valid rows writes no data file. When the stream stops, one
-    (batch_hour, records, valid_rows) row per batch is written to
+    """Land a stream's parsed access-log rows and count records and valid rows per micro-batch.
+
+    The counts are an observation on the same pass that writes the rows (no
+    second pass over the batch); Spark reports them with each batch's progress.
+    Rows land through the exactly-once file sink in ``<out>/table``,
+    partitioned by the UTC hour of their record time, so a batch without valid
+    rows writes no data file. When the stream stops, one
+    (batch_hour, records, valid_rows) row per batch of this run is written to
     ``<out>/counts``; batch_hour is the start of the hour of the batch's
     earliest record time.
     """
     spark = records.sparkSession
     status = access_status(select_topics(records, WEBLOG_TOPICS), keep=["timestamp"])
-    counts: list[tuple] = []
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        obs = Observation(f"batch_{batch_id}")
-        seen = batch.observe(
-            obs,
-            F.count(F.lit(1)).alias("records"),
-            F.count(F.when(F.col("parsed"), 1)).alias("valid_rows"),
-            F.min("timestamp").alias("first"),
-        )
-        rows = seen.where("parsed").select(*ACCESS_COLUMNS, F.lit(batch_id).alias("batch"))
-        rows.write.mode("append").partitionBy("batch").parquet(f"{out}/table")
-        m = obs.get
-        if m.get("records", 0):
-            counts.append((batch_id, m["first"], m["records"], m["valid_rows"]))
-
-    run(each_batch(status, on_batch, f"{out}/checkpoint", trigger))
-    table = spark.createDataFrame(counts, "batch_id long, first timestamp, records long, valid_rows long")
+    observed = status.observe(
+        "batch_counts",
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("parsed"), 1)).alias("valid_rows"),
+        F.min("timestamp").alias("first"),
+    )
+    rows = observed.where("parsed").select(*ACCESS_COLUMNS, F.date_trunc("hour", "timestamp").alias("arrival_hour"))
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(key)
+    # Keep every batch's progress of this run, not only the latest hundred.
+    spark.conf.set(key, "1000000")
+    try:
+        query = run(land(rows, f"{out}/table", f"{out}/checkpoint", ["arrival_hour"], trigger))
+    finally:
+        spark.conf.set(key, before)
+    counts = []
+    for progress in query.recentProgress:
+        m = progress.observedMetrics.get("batch_counts")
+        if m is not None and m["records"]:
+            counts.append((progress.batchId, m["first"], m["records"], m["valid_rows"]))
+    table = spark.createDataFrame(counts, "batch_id long, first string, records long, valid_rows long")
+    table = table.withColumn("first", F.to_timestamp("first"))
     table.coalesce(1).write.mode("append").parquet(f"{out}/counts")
     done = spark.read.parquet(f"{out}/counts")
     return done.select(F.date_trunc("hour", "first").alias("batch_hour"), "records", "valid_rows")

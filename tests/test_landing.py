@@ -164,3 +164,26 @@ def test_stream_dedupe_passes_each_position_once(spark, scratch):
     write_chunk(spark, rows[:2], src)  # a replayed chunk: same positions again
     got = streams.dedupe_stream(replay_stream(spark, src), f"{scratch}/out")
     assert sorted(r.offset for r in got.collect()) == [0, 1, 2]
+
+
+def test_count_batches_one_hour_per_batch(spark, scratch):
+    src = f"{scratch}/bus"
+    hours = [
+        [(0, line(0), "weblog.edge", 0), (1, "junk", "weblog.edge", 10)],
+        [(2, "junk", "weblog.api", 3600)],
+        [(3, line(3), "weblog.api", 7300), (4, line(4), "weblog.legacy", 7400), (5, None, "weblog.api", 7500)],
+    ]
+    for i, rows in enumerate(hours):
+        folder = f"{src}/hour{i}"
+        write_chunk(spark, rows, folder)
+        for name in os.listdir(folder):
+            if name.endswith(".parquet"):
+                # File times in hour order: the replay reads the oldest file first.
+                os.utime(os.path.join(folder, name), (1_000_000_000 + i, 1_000_000_000 + i))
+    records = replay_stream(spark, src, max_files_per_trigger=1, recursive=True)
+    got = streams.count_batches(records, f"{scratch}/out")
+    rows = sorted((r.batch_hour.hour, r.records, r.valid_rows) for r in got.collect())
+    assert rows == [(10, 2, 1), (11, 1, 0), (12, 3, 2)]
+    assert spark.read.parquet(f"{scratch}/out/table").count() == 3
+    folders = sorted(n for n in os.listdir(f"{scratch}/out/table") if n.startswith("arrival_hour="))
+    assert len(folders) == 2

@@ -18,6 +18,7 @@ BASE = dt.datetime(2025, 3, 30, 10, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def line(i, code=200, size="5"):
+    """A made-up access-log line for the tests."""
     return f'10.0.0.{i % 3} - u{i} [30/Mar/2025:10:{i % 60:02d}:00 +0000] "GET /p{i % 4}?q={i} HTTP/1.1" {code} {size}'
 
 

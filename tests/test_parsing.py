@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logtables.functions.device import event_day
 from logtables.operators.parsing import access_rejects, device_rejects, parse_access_records, parse_device_records
 
+# All lines and messages below are made up for the tests, some deliberately broken.
 T = "[02/Jan/2024:03:04:05 +0000]"
 R = '"GET /a HTTP/1.1"'
 
@@ -60,6 +61,7 @@ def test_access_full_row_and_white_space_in_date(spark):
 
 
 def test_invalid_utf8_becomes_replacement(spark):
+    # A made-up line with a deliberately invalid byte in its path.
     raw = f"192.0.2.1 - - {T} ".encode() + b'"GET /a\xff HTTP/1.1" 200 5'
     df = spark.createDataFrame([("t", 0, 0, raw)], "topic string, partition int, offset long, value binary")
     (row,) = parse_access_records(df).collect()

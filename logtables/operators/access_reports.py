@@ -117,16 +117,38 @@ def approx_distinct_clients_per_day(logs: DataFrame, rsd: float = 0.01) -> DataF
     )
 
 
-def exact_percentiles(df: DataFrame, group: str, value: str, qs: dict[str, float]) -> DataFrame:
+def exact_percentiles(
+    df: DataFrame, group: str, value: str, qs: dict[str, float], slices: int = 64
+) -> DataFrame:
     """Exact nearest-rank percentiles: the value at position ceil(q n) of the sorted group.
 
-    Counts each distinct (group, value) first, so only one row per distinct
-    value reaches the ordered window, however many rows share it.
+    Counts each distinct (group, value) first, so equal values travel as one
+    row. Running counts are then a two-level prefix sum: each group's distinct
+    values are cut into ``slices`` value ranges (cut points from a small
+    sketch), running counts are taken inside each (group, range) in parallel,
+    and each range is offset by the total of the ranges below it. No task ever
+    sorts all distinct values of one group.
     """
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value)
-    counts = counts.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(group))
+    if slices > 1:
+        probs = [i / slices for i in range(1, slices)]
+        cuts = counts.groupBy(group).agg(F.percentile_approx(value, probs, 1000).alias("_cuts"))
+        counts = counts.join(cuts, group).withColumn(
+            "_slice", F.size(F.filter("_cuts", lambda x: x < F.col(value)))
+        ).drop("_cuts")
+    else:
+        counts = counts.withColumn("_slice", F.lit(0))
+    per_slice = counts.groupBy(group, "_slice").agg(F.sum("_c").alias("_sc"))
+    ws = Window.partitionBy(group).orderBy("_slice")
+    per_slice = per_slice.select(
+        group,
+        "_slice",
+        (F.sum("_sc").over(ws.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_sc")).alias("_below"),
+        F.sum("_sc").over(Window.partitionBy(group)).alias("_n"),
+    )
+    w = Window.partitionBy(group, "_slice").orderBy(value)
+    counts = counts.join(per_slice, [group, "_slice"]).withColumn(
+        "_cum", F.col("_below") + F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     aggs = [F.first("_n").alias("requests")]
     for name, q in qs.items():

@@ -20,6 +20,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    # Streaming session windows merge a task's rows into sessions before the
+    # shuffle, so a device sending a large share of events ships few rows.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     # JSON objects with a repeated key keep the last value instead of failing.
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return spark

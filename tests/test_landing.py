@@ -188,3 +188,22 @@ def test_count_batches_one_hour_per_batch(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out/table").count() == 3
     folders = sorted(n for n in os.listdir(f"{scratch}/out/table") if n.startswith("arrival_hour="))
     assert len(folders) == 2
+
+
+def test_device_sessions_merge_touching_covers(spark, scratch):
+    base = 1743292800000
+    times = [base, base + 1_800_000, base + 5_400_001, base + 7_200_001]
+    rows = [(i, '{"deviceId":1,"time":%d}' % t, "device.events", 0) for i, t in enumerate(times)]
+    write_chunk(spark, rows, f"{scratch}/bus")
+    # Made-up end-of-replay message far in the future, so every real session closes.
+    end = [(None, b'{"deviceId":-1,"time":221845392000000}', "device.events", 0, 99,
+            dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc), 0)]
+    spark.createDataFrame(end, ENVELOPE).write.parquet(f"{scratch}/end")
+    stream = replay_stream(spark, f"{scratch}/bus").unionByName(replay_stream(spark, f"{scratch}/end"))
+    got = sorted((r.session_start, r.session_end, r.events) for r in
+                 streams.stream_device_session_windows(stream, f"{scratch}/out").collect())
+    start = dt.datetime(2025, 3, 30)
+    assert got == [
+        (start, start + dt.timedelta(hours=1), 2),
+        (start + dt.timedelta(milliseconds=5_400_001), start + dt.timedelta(milliseconds=9_000_001), 2),
+    ]

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from logtables.operators.access_reports import exact_percentiles
@@ -93,12 +94,15 @@ def test_heavy_hitters(spark):
         assert true >= 0.005 * n
 
 
-def test_exact_percentiles(spark):
+@pytest.mark.parametrize("slices", [1, 3, 64])
+def test_exact_percentiles(spark, slices):
     rng = random.Random(9)
-    vals = [(g, rng.randrange(50)) for g in range(3) for _ in range(rng.randrange(1, 60))]
+    vals = [(g, rng.randrange(500)) for g in range(3) for _ in range(rng.randrange(1, 400))]
+    vals += [(3, 7)] * 50  # one group holding a single repeated value
     df = spark.createDataFrame(vals, "g int, v long")
-    got = {r.g: (r.requests, r.p50, r.p95) for r in exact_percentiles(df, "g", "v", {"p50": 0.5, "p95": 0.95}).collect()}
-    for g in range(3):
+    qs = {"p50": 0.5, "p95": 0.95}
+    got = {r.g: (r.requests, r.p50, r.p95) for r in exact_percentiles(df, "g", "v", qs, slices).collect()}
+    for g in range(4):
         xs = sorted(v for gg, v in vals if gg == g)
         n = len(xs)
         assert got[g] == (n, xs[math.ceil(0.5 * n) - 1], xs[math.ceil(0.95 * n) - 1])

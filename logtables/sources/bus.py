@@ -57,7 +57,10 @@ def kafka_stream(
     Starts at the latest offset unless the checkpoint of the query holds a
     position or ``starting_offsets`` says otherwise (``earliest`` or a JSON map
     of per-partition offsets). ``extra`` passes further source options such as
-    ``maxOffsetsPerTrigger``.
+    ``maxOffsetsPerTrigger`` (rate limit) or ``minPartitions``: keyed producers
+    put a hot key's records in one bus partition, and ``minPartitions`` above
+    the partition count splits large partitions into several Spark tasks by
+    offset range.
     """
     reader = spark.readStream.format("kafka")
     for k, v in kafka_options(brokers, topics, starting_offsets, **extra).items():

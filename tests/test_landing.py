@@ -207,3 +207,38 @@ def test_device_sessions_merge_touching_covers(spark, scratch):
         (start, start + dt.timedelta(hours=1), 2),
         (start + dt.timedelta(milliseconds=5_400_001), start + dt.timedelta(milliseconds=9_000_001), 2),
     ]
+
+
+def test_topic_list_and_kafka_options():
+    from logtables.sources.bus import kafka_options, topic_list
+
+    assert topic_list(" a, b,a ,") == ["a", "b"]
+    assert topic_list(["b", "a", "b"]) == ["b", "a"]
+    opts = kafka_options("h1:9092,h2:9092", "a,b,a", maxOffsetsPerTrigger="1000")
+    assert opts == {
+        "kafka.bootstrap.servers": "h1:9092,h2:9092",
+        "subscribe": "a,b",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "1000",
+    }
+    with pytest.raises(ValueError):
+        topic_list(" , ")
+
+
+def test_chunk_of_only_bad_lines_adds_no_file(spark, scratch):
+    src, out = f"{scratch}/bus", f"{scratch}/landed"
+    write_chunk(spark, [(0, line(0), "weblog.edge", 0)], src)
+    ingest.ingest_access_logs(replay_stream(spark, src), out, f"{scratch}/cp").awaitTermination()
+    before = set(data_files(spark, out))
+    # Made-up lines that never parse.
+    write_chunk(spark, [(1, "junk", "weblog.edge", 1), (2, None, "weblog.edge", 2)], src)
+    ingest.ingest_access_logs(replay_stream(spark, src), out, f"{scratch}/cp").awaitTermination()
+    assert set(data_files(spark, out)) == before
+    assert ingest.landed_access_logs(spark, out).count() == 1
+
+
+def test_subscription_reads_chosen_topics_once(spark, scratch):
+    src, out = f"{scratch}/bus", f"{scratch}/landed"
+    write_chunk(spark, [(0, line(0), "a", 0), (1, line(1), "b", 1), (2, line(2), "c", 2)], src)
+    ingest.ingest_access_logs(replay_stream(spark, src), out, f"{scratch}/cp", topics="a, b,a").awaitTermination()
+    assert sorted(r.userID for r in ingest.landed_access_logs(spark, out).collect()) == ["u0", "u1"]

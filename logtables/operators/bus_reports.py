@@ -7,11 +7,13 @@ offset is a separate record (a producer retry).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtables.functions.access import decode_utf8, request_time
-from logtables.operators.parsing import DEVICE_TOPIC, access_status, device_status
+from logtables.functions.device import top_level_keys
+from logtables.operators.parsing import DEVICE_TOPIC, WEBLOG_TOPICS, access_status, device_status
+from logtables.operators.ranking import top_n_per_group
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -69,8 +71,6 @@ def duplicate_payloads(records: DataFrame) -> DataFrame:
 
 def hot_keys(records: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` keys with the most rows per topic and their share of the topic's rows."""
-    from logtables.operators.ranking import top_n_per_group
-
     per_key = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     totals = per_key.groupBy("topic").agg(F.sum("records").alias("_total"))
     order = [F.col("records").desc(), F.col("key").asc()]
@@ -109,7 +109,7 @@ def latest_commits(offsets: DataFrame) -> DataFrame:
     )
 
 
-def lander_group(topic) -> "F.Column":
+def lander_group(topic: Column) -> Column:
     """The landing consumer group reading a topic."""
     return (
         F.when(topic.startswith("weblog."), F.lit("weblog-lander"))
@@ -163,8 +163,6 @@ def landing_volume(weblog: DataFrame, device: DataFrame) -> DataFrame:
     when its message decodes; records of any other topic are counted but never
     land.
     """
-    from logtables.operators.parsing import WEBLOG_TOPICS
-
     keep = ["topic", "timestamp", "value"]
     w = access_status(weblog.select(*keep), keep=keep).select(
         *keep, (F.col("parsed") & F.col("topic").isin(*WEBLOG_TOPICS)).alias("_ok")
@@ -190,7 +188,7 @@ def rejects_per_day(access_rejects: DataFrame, device_rejects: DataFrame) -> Dat
     )
 
 
-def delay_band(delay_seconds) -> "F.Column":
+def delay_band(delay_seconds: Column) -> Column:
     return (
         F.when(delay_seconds.isNull(), F.lit("no_time"))
         .when(delay_seconds < 0, F.lit("ahead"))
@@ -221,8 +219,6 @@ def days_touched(decoded: DataFrame) -> DataFrame:
 
 def select_weblog(records: DataFrame) -> DataFrame:
     """Records of the three weblog topics."""
-    from logtables.operators.parsing import WEBLOG_TOPICS
-
     return records.where(F.col("topic").isin(*WEBLOG_TOPICS))
 
 
@@ -239,8 +235,6 @@ def message_key_report(records: DataFrame) -> DataFrame:
     the total is taken from the per-key table, which has one row per distinct
     key name.
     """
-    from logtables.functions.device import top_level_keys
-
     objects = records.select(top_level_keys(decode_utf8(F.col("value"))).alias("m")).where(F.col("m").isNotNull())
     rows = objects.select(F.posexplode_outer("m").alias("pos", "key_name", "v"))
     per_key = rows.groupBy("key_name").agg(

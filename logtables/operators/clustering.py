@@ -8,6 +8,8 @@ runs distributed over all positioned events.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -37,8 +39,6 @@ def kmeans_regions(events: DataFrame, k: int = 8, seed: int = 7, max_iter: int =
     assigned = model.transform(feats).select("deviceId", F.col("region").cast("int").alias("region"))
     centers = model.clusterCenters()
     rows = []
-    import math
-
     for i, c in enumerate(centers):
         x, y, z = (float(v) for v in c)
         norm = math.sqrt(x * x + y * y + z * z) or 1.0

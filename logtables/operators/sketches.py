@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 # have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TOTAL = "\u0000rows"
-
-
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
         return counts

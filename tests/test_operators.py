@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from logtables.operators.access_reports import exact_percentiles
 from logtables.operators.graph import bipartite_components, pagerank

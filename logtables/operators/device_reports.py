@@ -78,10 +78,8 @@ def travel_distance(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     Consecutive rows are paired inside hourly slices in parallel, so a device
     sending a large share of all events is not one task per day.
     """
-    df = events.where(has_position() & (F.col("time") != 0)).select(
-        "deviceId", "event_date", "time", "lat", "lng"
-    ).distinct()
-    df = df.withColumn("_pos", F.struct("lat", "lng"))
+    df = events.where(has_position() & (F.col("time") != 0)).distinct()
+    df = df.select("deviceId", "event_date", "time", "lat", "lng").withColumn("_pos", F.struct("lat", "lng"))
     df = previous_in_session(df, ["deviceId", "event_date"], "time", "_pos", gap=1 << 62, bucket=bucket_ms, order=["lat", "lng"])
     prev = F.col("_prev_value")
     step = F.when(prev.isNotNull(), haversine_km(prev["lat"], prev["lng"], F.col("lat"), F.col("lng")))

@@ -203,7 +203,7 @@ FROM device_landed WHERE {POSITIONED} GROUP BY 1, 2, 3
 """
 
 DEVICE_TRAVEL_DISTANCE_SQL = f"""
-WITH pts AS (SELECT DISTINCT deviceId, event_date, time, lat, lng FROM device_landed WHERE {POSITIONED} AND time <> 0),
+WITH pts AS (SELECT DISTINCT * FROM device_landed WHERE {POSITIONED} AND time <> 0),
 steps AS (
   SELECT deviceId, event_date, lat, lng,
          lag(lat) OVER w AS plat, lag(lng) OVER w AS plng

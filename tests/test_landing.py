@@ -242,3 +242,13 @@ def test_subscription_reads_chosen_topics_once(spark, scratch):
     write_chunk(spark, [(0, line(0), "a", 0), (1, line(1), "b", 1), (2, line(2), "c", 2)], src)
     ingest.ingest_access_logs(replay_stream(spark, src), out, f"{scratch}/cp", topics="a, b,a").awaitTermination()
     assert sorted(r.userID for r in ingest.landed_access_logs(spark, out).collect()) == ["u0", "u1"]
+
+
+@pytest.mark.parametrize("shuffle,writers", [(False, 1), (True, 3)])
+def test_landing_write_spreading_keeps_rows(spark, scratch, shuffle, writers):
+    src, out = f"{scratch}/bus", f"{scratch}/landed"
+    write_chunk(spark, [(i, line(i), "weblog.edge", i) for i in range(30)], src)
+    q = ingest.ingest_access_logs(replay_stream(spark, src), out, f"{scratch}/cp", writers_per_partition=writers,
+                                  shuffle=shuffle)
+    q.awaitTermination()
+    assert ingest.landed_access_logs(spark, out).count() == 30

@@ -231,9 +231,10 @@ def message_key_report(records: DataFrame) -> DataFrame:
     """Top-level keys carried by one-object JSON messages, with how often and how often null.
 
     Only messages that are exactly one JSON object count (whether or not their
-    fields convert). ``share`` is the key's messages over all such messages;
-    the total is taken from the per-key table, which has one row per distinct
-    key name.
+    fields convert). ``share`` is the key's messages over all such messages.
+    One pass builds the per-key table, which also counts every message once
+    (an object without keys included); that total, one number, is read back
+    from the cached table.
     """
     objects = records.select(top_level_keys(decode_utf8(F.col("value"))).alias("m")).where(F.col("m").isNotNull())
     rows = objects.select(F.posexplode_outer("m").alias("pos", "key_name", "v"))
@@ -241,8 +242,8 @@ def message_key_report(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("key_name").isNotNull() & F.col("v").isNull(), 1)).alias("null_values"),
         F.count(F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, 1)).alias("_firsts"),
-    )
-    total = F.sum("_firsts").over(Window.partitionBy())
-    return per_key.withColumn("share", F.col("messages") / total).where(F.col("key_name").isNotNull()).select(
-        "key_name", "messages", "share", "null_values"
+    ).persist()
+    total = per_key.agg(F.sum("_firsts")).collect()[0][0] or 0
+    return per_key.where(F.col("key_name").isNotNull()).select(
+        "key_name", "messages", (F.col("messages") / F.lit(float(total) if total else None)).alias("share"), "null_values"
     )

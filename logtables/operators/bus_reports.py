@@ -247,3 +247,34 @@ def message_key_report(records: DataFrame) -> DataFrame:
     return per_key.where(F.col("key_name").isNotNull()).select(
         "key_name", "messages", (F.col("messages") / F.lit(float(total) if total else None)).alias("share"), "null_values"
     )
+
+
+def consumer_time_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
+    """How far behind in time each landing group is, per topic partition with records.
+
+    ``newest`` is the latest record time in the partition; ``resume_at`` the
+    record time at the group's newest committed offset (the next record it
+    would read), null when that offset is past the end or nothing was
+    committed. ``behind_seconds`` is newest minus resume_at; 0 when the group
+    is at the end, null when it never committed.
+    """
+    ends = records.groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("end_offset"), F.max("timestamp").alias("newest")
+    )
+    ends = ends.withColumn("group_id", lander_group(F.col("topic"))).where(F.col("group_id").isNotNull())
+    commits = latest_commits(offsets).select("group_id", "topic", "partition", "committed")
+    at = records.groupBy("topic", "partition", F.col("offset").alias("committed")).agg(
+        F.min("timestamp").alias("resume_at")
+    )
+    df = ends.join(commits, ["group_id", "topic", "partition"], "left").join(
+        at, ["topic", "partition", "committed"], "left"
+    )
+    behind = (
+        F.when(F.col("committed").isNull(), F.lit(None))
+        .when(F.col("committed") >= F.col("end_offset"), F.lit(0.0))
+        .otherwise((F.unix_micros("newest") - F.unix_micros("resume_at")) / F.lit(1_000_000.0))
+    )
+    return df.select(
+        "group_id", "topic", "partition", "committed", "end_offset", "newest", "resume_at",
+        behind.cast("double").alias("behind_seconds"),
+    )

@@ -218,6 +218,12 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return br.consumer_lag(records, read_table(spark, tables_dir, "consumer_offsets"))
 
 
+def consumer_time_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds between the newest record and the record each landing group resumes at."""
+    records = _records(spark, tables_dir, "weblog_records", "device_records")
+    return br.consumer_time_lag(records, read_table(spark, tables_dir, "consumer_offsets"))
+
+
 def latest_committed_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return br.latest_commits(read_table(spark, tables_dir, "consumer_offsets"))

@@ -326,3 +326,22 @@ SELECT topic, count(*) AS records, count(*) FILTER (WHERE key IS NULL) AS null_k
        count(*) FILTER (WHERE octet_length(value) = 0) AS empty_values
 FROM (SELECT * FROM weblog_records UNION ALL SELECT * FROM device_records) GROUP BY topic
 """
+
+CONSUMER_TIME_LAG_SQL = f"""
+WITH recs AS (SELECT topic, partition, "offset", timezone('UTC', timestamp) AS ts FROM weblog_records
+              UNION ALL SELECT topic, partition, "offset", timezone('UTC', timestamp) FROM device_records),
+ends AS (
+  SELECT CASE WHEN topic LIKE 'weblog.%' THEN 'weblog-lander' WHEN topic = 'device.events' THEN 'device-lander' END
+           AS group_id, topic, partition, max("offset") + 1 AS end_offset, max(ts) AS newest
+  FROM recs GROUP BY 2, 3),
+commits AS ({LATEST_COMMITS}),
+resumes AS (SELECT topic, partition, "offset" AS committed, min(ts) AS resume_at FROM recs GROUP BY 1, 2, 3)
+SELECT e.group_id, e.topic, e.partition, c.committed, e.end_offset, e.newest, a.resume_at,
+       CASE WHEN c.committed IS NULL THEN NULL
+            WHEN c.committed >= e.end_offset THEN 0.0
+            ELSE (epoch_us(e.newest) - epoch_us(a.resume_at)) / 1000000.0 END AS behind_seconds
+FROM ends e
+LEFT JOIN commits c ON e.group_id = c.group_id AND e.topic = c.topic AND e.partition = c.partition
+LEFT JOIN resumes a ON a.topic = e.topic AND a.partition = e.partition AND a.committed = c.committed
+WHERE e.group_id IS NOT NULL
+"""

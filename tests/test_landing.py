@@ -252,3 +252,36 @@ def test_landing_write_spreading_keeps_rows(spark, scratch, shuffle, writers):
                                   shuffle=shuffle)
     q.awaitTermination()
     assert ingest.landed_access_logs(spark, out).count() == 30
+
+
+def _with_end(spark, scratch, rows, end_value, topic):
+    write_chunk(spark, rows, f"{scratch}/bus")
+    # Made-up end-of-replay record far in the future, so every real window closes.
+    end = [(None, end_value, topic, 0, 10_000, dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc), 0)]
+    spark.createDataFrame(end, ENVELOPE).write.parquet(f"{scratch}/end")
+    return replay_stream(spark, f"{scratch}/bus").unionByName(replay_stream(spark, f"{scratch}/end"))
+
+
+def test_tumbling_counts_and_alerts(spark, scratch):
+    rows = [(i, line(i, 503 if i < 3 else 200, "7"), "weblog.api", i) for i in range(25)]  # minute 0: 25 requests
+    rows += [(100 + i, line(i, 500), "weblog.api", 65 + i) for i in range(5)]  # minute 1: 5 errors, too few
+    stream = _with_end(spark, scratch, rows, line(0).encode(), "weblog.api")
+    counts = streams.stream_tumbling_status_counts(stream, f"{scratch}/counts")
+    got = sorted((r.window_start.minute, r.responseCode, r.requests, r.bytes) for r in counts.collect())
+    assert got == [(0, 200, 22, 154), (0, 503, 3, 21), (1, 500, 5, 25)]
+    stream = _with_end(spark, f"{scratch}/again", rows, line(0).encode(), "weblog.api")
+    alerts = streams.stream_error_rate_alerts(stream, f"{scratch}/alerts")
+    assert [(r.window_start.minute, r.requests, r.server_errors) for r in alerts.collect()] == [(0, 25, 3)]
+
+
+def test_app_event_counts_with_late_events(spark, scratch):
+    base = 1743292800000  # 2025-03-30T00:00:00Z
+    msgs = [(1, base, "a"), (2, base + 60_000, "a"), (1, base + 120_000, "a"), (3, base + 400_000, "b"),
+            (4, base - 86_400_000 * 2, "a")]  # an event two days late
+    rows = [(i, '{"deviceId":%d,"time":%d,"appName":"%s"}' % m, "device.events", i) for i, m in enumerate(msgs)]
+    rows.append((9, '{"deviceId":5,"time":%d}' % (base + 10), "device.events", 9))  # no app name
+    end = b'{"deviceId":-1,"time":221845392000000}'
+    stream = _with_end(spark, scratch, rows, end, "device.events")
+    got = sorted(((r.window_start - dt.datetime(2025, 3, 30)).total_seconds(), r.appName or "", r.events, r.devices)
+                 for r in streams.stream_app_event_counts(stream, f"{scratch}/out").collect())
+    assert got == [(-172800.0, "a", 1, 1), (0.0, "", 1, 1), (0.0, "a", 3, 2), (300.0, "b", 1, 1)]

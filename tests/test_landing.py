@@ -285,3 +285,22 @@ def test_app_event_counts_with_late_events(spark, scratch):
     got = sorted(((r.window_start - dt.datetime(2025, 3, 30)).total_seconds(), r.appName or "", r.events, r.devices)
                  for r in streams.stream_app_event_counts(stream, f"{scratch}/out").collect())
     assert got == [(-172800.0, "a", 1, 1), (0.0, "", 1, 1), (0.0, "a", 3, 2), (300.0, "b", 1, 1)]
+
+
+def test_batches_and_one_batch_land_the_same_rows(spark, scratch):
+    day = 1743292800000
+    chunks = [[(10 * c + i, device(i, day + 3_600_000 * (i - c * 30)), "device.events", 10 * c + i) for i in range(10)]
+              for c in range(3)]
+    for c, rows in enumerate(chunks):
+        write_chunk(spark, rows, f"{scratch}/bus/c{c}")
+    one = ingest.ingest_device_events(replay_stream(spark, f"{scratch}/bus", recursive=True), f"{scratch}/one",
+                                      f"{scratch}/cp1", on_error="drop")
+    one.awaitTermination()
+    many = ingest.ingest_device_events(
+        replay_stream(spark, f"{scratch}/bus", max_files_per_trigger=1, recursive=True), f"{scratch}/many",
+        f"{scratch}/cp2", on_error="drop")
+    many.awaitTermination()
+    a = sorted(map(tuple, ingest.landed_device_events(spark, f"{scratch}/one").collect()))
+    b = sorted(map(tuple, ingest.landed_device_events(spark, f"{scratch}/many").collect()))
+    assert a == b and len(a) == 30
+    assert len([p for p in many.recentProgress if p.numInputRows]) == 3

@@ -18,31 +18,38 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bipartite_components(links: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
+def bipartite_components(links: DataFrame, left: str, right: str, max_rounds: int = 200) -> DataFrame:
     """Label every ``left`` value with the least ``left`` value reachable through shared ``right`` values.
 
-    ``links`` holds (left, right) pairs. Labels flow left -> right -> left as
-    minimums until no label changes; each round is two equi-joins and two
-    aggregations, and the number of rounds grows with the graph's diameter,
-    not its size. Returns (left, component).
+    ``links`` holds (left, right) pairs. Each round passes labels as minimums
+    left -> right -> left, then lets every node jump to its label's label
+    (pointer jumping), so even a long chain settles in a number of rounds
+    logarithmic in its length. Labels only ever decrease and always name a
+    node of the same component. Returns (left, component).
     """
     edges = _cut(links.select(left, right).distinct())
     labels = edges.select(left).distinct().withColumn("component", F.col(left))
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         right_label = edges.join(labels, left).groupBy(right).agg(F.min("component").alias("_rl"))
         new = edges.join(right_label, right).groupBy(left).agg(F.min("_rl").alias("_nl"))
-        joined = labels.join(new, left, "left").select(
-            left, F.least("component", F.coalesce("_nl", "component")).alias("component"),
-            (F.coalesce("_nl", "component") < F.col("component")).alias("_changed"),
+        stepped = labels.join(new, left, "left").select(
+            left, F.least("component", F.coalesce("_nl", "component")).alias("component")
+        )
+        parent = stepped.select(F.col(left).alias("_p"), F.col("component").alias("_pc"))
+        jumped = stepped.join(parent, stepped["component"] == parent["_p"], "left").select(
+            left,
+            F.least("component", F.coalesce("_pc", "component")).alias("component"),
         )
-        joined = _cut(joined)
-        changed = joined.where("_changed").limit(1).count()
-        labels = joined.drop("_changed")
+        compared = _cut(
+            jumped.join(labels.select(left, F.col("component").alias("_old")), left).withColumn(
+                "_changed", F.col("component") != F.col("_old")
+            )
+        )
+        changed = compared.where("_changed").limit(1).count()
+        labels = compared.select(left, "component")
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels
+            return labels
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def pagerank(

@@ -105,3 +105,11 @@ def test_exact_percentiles(spark, slices):
         xs = sorted(v for gg, v in vals if gg == g)
         n = len(xs)
         assert got[g] == (n, xs[math.ceil(0.5 * n) - 1], xs[math.ceil(0.95 * n) - 1])
+
+
+def test_components_on_a_long_chain(spark):
+    n = 200
+    links = [(f"u{i:04d}", f"ip{i}") for i in range(n)] + [(f"u{i + 1:04d}", f"ip{i}") for i in range(n - 1)]
+    df = spark.createDataFrame(links, "user string, ip string")
+    got = {r.user: r.component for r in bipartite_components(df, "user", "ip", max_rounds=30).collect()}
+    assert set(got.values()) == {"u0000"} and len(got) == n

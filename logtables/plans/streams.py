@@ -3,8 +3,10 @@ deduplication and per-batch counts over streams of bus records.
 
 Functions named after a report take a stream of bus records and an output
 folder, run the stream until its input is exhausted (a replay) and return the
-output table read back. On a live source pass ``trigger`` to keep them running;
-the output table then grows as windows close.
+output table read back; with a ``trigger`` interval they run until the query
+is stopped. For a live source, compose the operators of
+``logtables.streaming.windows`` with ``logtables.streaming.land.land``, which
+returns the running query while the output table grows as windows close.
 """
 
 from __future__ import annotations

@@ -304,3 +304,20 @@ def test_batches_and_one_batch_land_the_same_rows(spark, scratch):
     b = sorted(map(tuple, ingest.landed_device_events(spark, f"{scratch}/many").collect()))
     assert a == b and len(a) == 30
     assert len([p for p in many.recentProgress if p.numInputRows]) == 3
+
+
+def test_hot_key_is_written_by_several_tasks(spark, scratch):
+    src, out = f"{scratch}/bus", f"{scratch}/landed"
+    rows = [(i, line(3 * i + 1), "weblog.edge", i) for i in range(60)] + [(100, line(0), "weblog.edge", 100)]
+    write_chunk(spark, rows, src)
+    # Tiny batches would otherwise be coalesced into one task by adaptive execution.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        q = ingest.ingest_access_logs(replay_stream(spark, src), out, f"{scratch}/cp", hot_keys=["10.0.0.1"])
+        q.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert ingest.landed_access_logs(spark, out).count() == 61
+    hot = [f for f in data_files(spark, out) if "ipAddress=10.0.0.1/" in f]
+    cold = [f for f in data_files(spark, out) if "ipAddress=10.0.0.0/" in f]
+    assert len(hot) > 1 and len(cold) == 1

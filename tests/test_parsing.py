@@ -130,3 +130,13 @@ def test_device_fail_mode_raises(spark):
 def test_event_day(spark, ms, tz, day):
     df = spark.createDataFrame([(ms,)], "time long")
     assert df.select(event_day(F.col("time"), tz)).first()[0] == day
+
+
+def test_conform_gives_fixed_schema_even_when_empty(spark):
+    from logtables.schemas import ACCESS_LOG, conform
+
+    df = spark.createDataFrame([], "contentSize string, ipAddress string, extra int, responseCode string, "
+                                   "method string, endpoint string, protocol string, userID string, "
+                                   "clientIdentd string, dateTimeString string")
+    out = conform(df, ACCESS_LOG)
+    assert out.schema.simpleString() == ACCESS_LOG.simpleString() and out.count() == 0

@@ -13,10 +13,12 @@ import heapq
 import json
 import os
 import unicodedata
+from array import array
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ NO_RANK = 1 << 60
 #: Words of more bytes than this are merged with a heap.
 LONG_WORD = 256
 #: Distinct words whose ids a Python worker keeps.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 #: Characters that str.split() takes for white space and Unicode does not.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -54,7 +56,7 @@ def byte_alphabet() -> list[str]:
 
 
 class Encoder(dict):
-    """Token ids of each white-space-separated word of a vocabulary file, computed on first use."""
+    """Token ids of each white-space-separated word by a vocabulary file, computed on first use and kept as raw 32-bit integers."""
 
     def __init__(self, path: str) -> None:
         super().__init__()
@@ -70,14 +72,15 @@ class Encoder(dict):
         self.hint = os.path.commonprefix([*self.special])
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.alphabet = byte_alphabet()
-        self.earlier: dict[str, tuple[int, ...]] = {}
+        self.earlier: dict[str, bytes] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
         tokens = {i: t for t, i in (self.ids | self.special).items()}
-        self.tokens = [tokens.get(i, "") for i in range(max(tokens) + 1)]
+        self.tokens = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)])
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         if (ids := self.earlier.get(word)) is None:
-            ids = tuple(chain.from_iterable(map(self.part_ids, self.marks.split(word) if self.hint in word else [word])))
+            parts = self.marks.split(word) if self.hint in word else [word]
+            ids = array("i", chain.from_iterable(map(self.part_ids, parts))).tobytes()
         self[word] = ids
         return ids
 
@@ -143,12 +146,15 @@ class Encoder(dict):
         if len(self) > CACHED_WORDS:  # words of the last round stay at hand, so frequent ones are not merged again
             self.earlier = dict(self)
             self.clear()
+        if len(self.pieces) > CACHED_WORDS:
             self.pieces.clear()
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, split_words(text or ""))), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, split_words(text or ""))), np.int32)
 
-    def decode(self, ids: list[int] | None) -> str:
-        """The tokens of the ids, joined by spaces as the vocabulary's decoder joins them; unknown ids are left out."""
-        return " ".join(filter(None, (self.tokens[i] if 0 <= i < len(self.tokens) else "" for i in ids or ())))
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """Each list's tokens joined by spaces, as the vocabulary's decoder joins them (null: empty text)."""
+        lengths = np.asarray(lists.value_lengths().fill_null(0))
+        ends = pa.array(np.cumsum([0, *lengths], dtype=np.int32))
+        return pc.binary_join(pa.ListArray.from_arrays(ends, self.tokens.take(lists.flatten())), " ")
 
 
 @functools.lru_cache(maxsize=2)
@@ -173,11 +179,11 @@ def encode(text: str | Column, tokenizer: str) -> Column:
 
 
 def decode(ids: str | Column, tokenizer: str) -> Column:
-    """The text of a column of token ids, special tokens included; null gives an empty text."""
+    """The text of a column of token ids, special tokens included; null gives an empty text, an id outside the vocabulary an error."""
 
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        return pa.array([encoder(tokenizer).decode(i) for i in lists.to_pylist()], pa.string())
+        return encoder(tokenizer).decode(lists)
 
     return text(ids)
 

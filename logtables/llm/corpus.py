@@ -56,7 +56,7 @@ class WordTable(dict):
     Memory is bounded by the limit and the longest text.
     """
 
-    def __init__(self, compute: Callable[[bytes], Any], width: int, dtype: type = np.float64, limit: int = 300_000) -> None:
+    def __init__(self, compute: Callable[[bytes], Any], width: int, dtype: type = np.float64, limit: int = 500_000) -> None:
         super().__init__()
         self.compute, self.limit = compute, limit
         self.values = np.zeros((4096, width), dtype)

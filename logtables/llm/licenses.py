@@ -41,47 +41,46 @@ PERFORMANCE OF THIS SOFTWARE.""",
     ),
 ]
 
+#: Up to so many digests (a few megabytes) are sent to every task; more are joined by a shuffle.
+FEW_LICENSES = 20_000
+
 #: Spellings that licence texts use side by side, and the one each is read as.
 SPELLINGS = [("licence", "license"), ("organisation", "organization"), ("authorisation", "authorization"), ("https", "http")]
 
 
-def canonical_line(line: Column) -> Column:
-    """A line in lower case with single spaces for punctuation; empty for a copyright line."""
-    plain = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
-    for other, usual in SPELLINGS:
-        plain = F.replace(plain, F.lit(other), F.lit(usual))
-    owner = plain.startswith("copyright c ") | plain.rlike(r"^(copyright|c) \d{4}\b") | (plain == "all rights reserved")
-    return F.when(owner, "").otherwise(plain)
-
+#: A line that names the owner and the year, whatever else it says.
+OWNER_LINE = r"(?im)^[^\w\n]*+(copyright\b|\(c\)|©)[^\w\n]*+(\(c\)|©|c\b)?[^\w\n]*+(\d{4}|year|yyyy)\b.*+$"
 
-def canonical_lines(text: Column) -> Column:
-    """The canonical lines of a text, empty ones left out."""
-    return F.filter(F.transform(F.split(text, "\n"), canonical_line), lambda line: line != "")
 
-
-def digest(canonical: Column) -> Column:
-    return F.sha2(canonical, 256)
+def canonical(text: Column) -> Column:
+    """A text in lower case without copyright lines, with single spaces for punctuation and line breaks."""
+    owned = F.when(F.lower(text).rlike("copyright|\\(c\\)|©"), F.regexp_replace(text, OWNER_LINE, "")).otherwise(text)
+    plain = F.trim(F.regexp_replace(F.lower(owned), r"[^\p{L}\p{N}]++", " "))
+    for other, usual in SPELLINGS:
+        plain = F.replace(plain, F.lit(other), F.lit(usual))
+    return plain
 
 
-def license_digests(licenses: DataFrame) -> DataFrame:
-    """(digest, license) of known (license, text) rows."""
-    whole = F.array_join(canonical_lines(F.col("text")), " ")
-    return licenses.select(digest(whole).alias("digest"), "license").groupBy("digest").agg(F.min("license").alias("license"))
+def digest(text: Column) -> Column:
+    """SHA-256 of a canonical text; empty for null, which no known licence equals."""
+    return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))
 
 
 def find_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     """Licences that a document consists of or states on a line of its own.
 
-    Returns (doc_id, license, whole_text, n_lines): whether the entire text is the
-    licence, and how many lines are. Null and empty texts have none.
+    ``licenses`` holds known (license, text) rows. Returns (doc_id, license,
+    whole_text, n_lines): whether the entire text is the licence, and how many
+    lines are. Null and empty texts have none.
     """
-    lines = documents.select("doc_id", canonical_lines(F.col("text")).alias("lines")).where(F.size("lines") > 0)
-    entire = F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("unit"))
-    each = F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), line.alias("unit")))
-    units = lines.select("doc_id", F.explode(F.concat(F.array(entire), each)).alias("u"))
-    found = units.select("doc_id", "u.whole", digest(F.col("u.unit")).alias("digest")).join(license_digests(licenses), "digest")
-    return found.groupBy("doc_id", "license").agg(
-        F.max("whole").alias("whole_text"), F.count(F.when(~F.col("whole"), 1)).alias("n_lines")
+    known = licenses.select(digest(F.col("text")).alias("digest"), "license").groupBy("digest").agg(F.min("license").alias("license"))
+    if known.count() <= FEW_LICENSES:
+        known = F.broadcast(known)
+    entire = documents.select("doc_id", F.lit(True).alias("entire"), F.col("text").alias("unit"))
+    lines = documents.select("doc_id", F.lit(False).alias("entire"), F.explode(F.split("text", "\n")).alias("unit"))
+    units = entire.unionAll(lines).select("doc_id", "entire", digest(F.col("unit")).alias("digest"))
+    return units.join(known, "digest").groupBy("doc_id", "license").agg(
+        F.max("entire").alias("whole_text"), F.count(F.when(~F.col("entire"), 1)).alias("n_lines")
     )
 
 

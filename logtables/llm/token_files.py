@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import zlib
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -21,7 +22,7 @@ from logtables.llm.bpe import default_tokenizer, id_lists, split_words
 from logtables.llm.corpus import corpus_table, run_folder
 
 #: Distinct words whose ids a Python worker keeps.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -34,7 +35,7 @@ PARQUET_OPTIONS = {
 
 
 class WordIds(dict):
-    """The ids that the tokenizers library gives for each word, asked for in batches of new words.
+    """The ids that the tokenizers library gives for each word, asked for in batches of new words and kept as raw 32-bit integers.
 
     No token of this vocabulary spans white space, so a text's ids are those of its words in order.
     """
@@ -49,10 +50,11 @@ class WordIds(dict):
         if len(self) > CACHED_WORDS:
             self.clear()
         words = [split_words(t or "") for t in texts]
-        new = list({w for text in words for w in text if w not in self})
+        new = list(set(chain.from_iterable(words)).difference(self))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = found.ids
-        return [np.fromiter(chain(chain.from_iterable(map(self.__getitem__, text)), (end_id,)), np.int32) for text in words]
+            self[word] = array("i", found.ids).tobytes()
+        end = array("i", [end_id]).tobytes()
+        return [np.frombuffer(b"".join(map(self.__getitem__, text)) + end, np.int32) for text in words]
 
 
 @functools.lru_cache(maxsize=1)

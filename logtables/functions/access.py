@@ -24,7 +24,7 @@ ACCESS_LOG_PATTERN = (
 # Java's white-space class, the one the pattern's \s and \S refer to.
 _WHITE_SPACE = r"[ \t\n\x0B\f\r]"
 
-# Request time as written in the brackets, e.g. 21/Jul/2014:9:55:27 -0800.
+# Request time as written in the brackets, e.g. 9/Mar/2022:7:08:41 -0500.
 REQUEST_TIME_SHAPE = (
     r"^[0-9]{1,2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}"
     r":[0-9]{1,2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
@@ -96,11 +96,6 @@ def access_log_fields(match: Column, tokens: Column | None = None) -> Column:
     )
 
 
-def parse_access_line(line: Column) -> Column:
-    """One-expression form of the parse, for use in ad-hoc selects and SQL."""
-    return access_log_fields(access_log_match(line))
-
-
 def reject_reason(line: Column, fields: Column) -> Column:
     """Why a line yields no row: ``null_value``, ``no_match`` or ``bad_size``; null if it parses."""
     return (

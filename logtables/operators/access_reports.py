@@ -180,7 +180,7 @@ def approx_size_quantiles_by_method(logs: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-def client_sessions(logs: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600) -> DataFrame:
+def client_sessions(logs: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 60) -> DataFrame:
     """Visits per client: requests separated by more than ``gap_minutes`` start a new one."""
     df = with_request_time(logs).withColumn("_t", F.unix_micros("request_time"))
     df = assign_sessions(df, ["ipAddress"], "_t", gap_minutes * 60 * 1_000_000, bucket_seconds * 1_000_000)

@@ -141,6 +141,33 @@ def start_positions(records: DataFrame, offsets: DataFrame, group_id: str) -> Da
     return df.select("topic", "partition", F.coalesce("committed", "_end").alias("start_offset"))
 
 
+def committed_start_positions(records: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Per landing group, the start document of a live topic stream that reads only what has not landed.
+
+    ``start_positions`` is the JSON that ``logtables.sources.kafka_stream`` takes as
+    ``starting_offsets``: topic to partition to the newest committed offset, or -1
+    (the latest position) where the group never committed. It lists the topic
+    partitions with records, counted in ``partitions``; ``uncommitted`` counts those at -1.
+    """
+    known = consumer_lag(records, offsets).withColumn("start", F.coalesce("committed", F.lit(-1)))
+    listed = F.sort_array(F.collect_list(F.struct("partition", "start")))
+    topics = known.groupBy("group_id", "topic").agg(
+        F.map_from_entries(F.transform(listed, lambda p: F.struct(p["partition"].cast("string"), p["start"]))).alias("starts"),
+        F.count(F.lit(1)).alias("partitions"),
+        F.count(F.when(F.col("committed").isNull(), 1)).alias("uncommitted"),
+    )
+    # Sorted by topic name alone: maps have no order of their own.
+    by_topic = F.array_sort(
+        F.collect_list(F.struct("topic", "starts")),
+        lambda a, b: F.when(a["topic"] < b["topic"], -1).when(a["topic"] > b["topic"], 1).otherwise(0),
+    )
+    return topics.groupBy("group_id").agg(
+        F.to_json(F.map_from_entries(by_topic)).alias("start_positions"),
+        F.sum("partitions").alias("partitions"),
+        F.sum("uncommitted").alias("uncommitted"),
+    )
+
+
 def from_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after the start position of their topic partition.
 
@@ -152,8 +179,13 @@ def from_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; repeatable for a seed."""
-    return records.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each stored row independently with probability ``fraction``.
+
+    Rows are chosen by a hash of the seed, their file and their place in it, so
+    a seed picks the same rows however the files are split over tasks.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return records.where(F.pmod(place, F.lit(1 << 32)) < F.lit(int(fraction * (1 << 32))))
 
 
 def landing_volume(weblog: DataFrame, device: DataFrame) -> DataFrame:
@@ -263,9 +295,10 @@ def consumer_time_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     )
     ends = ends.withColumn("group_id", lander_group(F.col("topic"))).where(F.col("group_id").isNotNull())
     commits = latest_commits(offsets).select("group_id", "topic", "partition", "committed")
-    at = records.groupBy("topic", "partition", F.col("offset").alias("committed")).agg(
-        F.min("timestamp").alias("resume_at")
-    )
+    # One row per group and bus partition: small whatever the number of records.
+    wanted = F.broadcast(commits.select("topic", "partition", "committed").distinct())
+    at = records.withColumnRenamed("offset", "committed").join(wanted, ["topic", "partition", "committed"])
+    at = at.groupBy("topic", "partition", "committed").agg(F.min("timestamp").alias("resume_at"))
     df = ends.join(commits, ["group_id", "topic", "partition"], "left").join(
         at, ["topic", "partition", "committed"], "left"
     )

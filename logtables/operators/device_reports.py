@@ -71,7 +71,7 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def travel_distance(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+def travel_distance(events: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
     """Kilometres moved per (deviceId, event_date) between consecutive positioned events.
 
     Exact repeat rows count once; rows are ordered by time, then lat, then lng.
@@ -88,7 +88,7 @@ def travel_distance(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     )
 
 
-def app_sessions(events: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = 3_600_000) -> DataFrame:
+def app_sessions(events: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = 60_000) -> DataFrame:
     """Sessions per (deviceId, appName): events more than ``gap_ms`` apart start a new one."""
     df = events.where(F.col("appName").isNotNull() & (F.col("time") != 0))
     df = assign_sessions(df, ["deviceId", "appName"], "time", gap_ms, bucket_ms)

@@ -119,4 +119,6 @@ def pagerank(
         ranks = new.drop("_old")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle in {max_rounds} rounds")
     return ranks.join(degree, "node").select("node", "score", "out_edges")

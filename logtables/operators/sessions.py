@@ -77,10 +77,6 @@ def assign_sessions(
     ).withColumn("_seq_first", F.col("_prev_t").isNull())
 
 
-def drop_helpers(df: DataFrame) -> DataFrame:
-    return df.drop("_bucket", "_prev_t", "_brk", "_seg", "_first", "_starts_new", "_first_seg_start", "_seq_first")
-
-
 def previous_in_session(
     df: DataFrame,
     keys: Sequence[str],

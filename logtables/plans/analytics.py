@@ -45,7 +45,7 @@ def linked_users_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linked_users(read_table(spark, tables_dir, "weblog_landed"))
 
 
-def path_transitions(logs: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600) -> tuple[DataFrame, DataFrame]:
+def path_transitions(logs: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 60) -> tuple[DataFrame, DataFrame]:
     """Weighted path-to-path transitions inside client sessions, and all session paths.
 
     Within a session rows are ordered by request time, then endpoint; each

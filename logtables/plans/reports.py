@@ -229,6 +229,12 @@ def latest_committed_positions(spark: SparkSession, tables_dir: str) -> DataFram
     return br.latest_commits(read_table(spark, tables_dir, "consumer_offsets"))
 
 
+def committed_start_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The positions from which each landing group's live stream would restart, as its source takes them."""
+    records = _records(spark, tables_dir, "weblog_records").unionByName(_records(spark, tables_dir, "device_records"))
+    return br.committed_start_positions(records, read_table(spark, tables_dir, "consumer_offsets"))
+
+
 def sample_access_records(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     return br.sample_records(_records(spark, tables_dir, "weblog_records"), fraction, seed)
 
@@ -250,11 +256,6 @@ def late_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return br.late_lines(parsed_access_records(spark, tables_dir, keep=["topic", "timestamp"]))
 
 
-def count_landed_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct landed access-log rows with their number of copies."""
-    return ar.count_copies(_landed_logs(spark, tables_dir))
-
-
 def reconcile_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose copy count differs between the parsed bus records and the landed table."""
     bus = ar.count_copies(parsed_access_records(spark, tables_dir)).withColumnRenamed("copies", "bus_copies")

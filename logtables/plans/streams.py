@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from logtables.operators.parsing import DEVICE_TOPIC, WEBLOG_TOPICS, access_status, parse_access_records, parse_device_records
 from logtables.schemas import ACCESS_COLUMNS
 from logtables.session import prepare, run_dir
-from logtables.sources.bus import replay_stream, select_topics
+from logtables.sources.bus import replay_table, select_topics
 from logtables.streaming import windows
 from logtables.streaming.land import each_batch, land, run
 
@@ -136,11 +136,11 @@ def count_batches(records: DataFrame, out: str, trigger=None) -> DataFrame:
 # Jobs that replay a stored records table directly.
 def stream_dedupe_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    records = replay_stream(spark, tables_dir, name_glob="weblog_records.parquet")
+    records = replay_table(spark, tables_dir, "weblog_records")
     return dedupe_stream(records, run_dir(spark, "dedupe-stream"))
 
 
 def stream_client_request_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
-    records = replay_stream(spark, tables_dir, name_glob="weblog_records.parquet")
+    records = replay_table(spark, tables_dir, "weblog_records")
     return publish_running_totals(_parsed(records), run_dir(spark, "client-totals"), view="client_request_totals")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from logtables.functions.access import decode_utf8
 from logtables.schemas import ENVELOPE
+from logtables.sinks.fs import data_files
+from logtables.sources.tables import table_path
 
 
 def topic_list(topics: str | Iterable[str]) -> list[str]:
@@ -71,7 +73,6 @@ def kafka_stream(
 def replay_stream(
     spark: SparkSession,
     path: str,
-    name_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     recursive: bool = False,
 ) -> DataFrame:
@@ -79,20 +80,29 @@ def replay_stream(
 
     Files are taken in modification-time order, however old;
     ``max_files_per_trigger`` cuts the replay into one micro-batch per file (or
-    per N files). ``name_glob`` restricts the replay to matching file names;
-    ``recursive`` also reads files in sub-folders (without treating folder names
-    as columns).
+    per N files). ``recursive`` also reads files in sub-folders (without
+    treating folder names as columns).
     """
     reader = spark.readStream.schema(ENVELOPE).option("maxFileAge", "36500d")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
+def replay_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the bus records in ``<tables_dir>/<name>.parquet``, be it one file or a folder of part files.
+
+    A table without any data file is an error, not an empty stream.
+    """
+    path = table_path(tables_dir, name)
+    if not data_files(spark, path):
+        raise FileNotFoundError(f"no Parquet file in {path}")
+    # A file source takes folders and patterns but no plain file; this pattern fits either layout.
+    return replay_stream(spark, path[:-1] + f"[{path[-1]}]", max_files_per_trigger=max_files_per_trigger)
+
+
 def select_topics(records: DataFrame, topics: str | Iterable[str]) -> DataFrame:
     """Keep records of the given topics (a repeated name counts once)."""
     return records.where(F.col("topic").isin(topic_list(topics)))

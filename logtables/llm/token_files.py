@@ -8,6 +8,7 @@ ids of a few documents without the rest.
 from __future__ import annotations
 
 import functools
+import os
 import zlib
 from array import array
 from itertools import chain
@@ -22,7 +23,7 @@ from logtables.llm.bpe import default_tokenizer, id_lists, split_words
 from logtables.llm.corpus import corpus_table, run_folder
 
 #: Distinct words whose ids a Python worker keeps.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -42,15 +43,21 @@ class WordIds(dict):
 
     def __init__(self, path: str) -> None:
         super().__init__()
+        # Spark already runs a worker per core; the library's own threads would only get in their way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.earlier: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
-        if len(self) > CACHED_WORDS:
+        if len(self) > CACHED_WORDS:  # words of the last round stay at hand, so frequent ones are not encoded again
+            self.earlier = dict(self)
             self.clear()
         words = [split_words(t or "") for t in texts]
-        new = list(set(chain.from_iterable(words)).difference(self))
+        unknown = set(chain.from_iterable(words)).difference(self)
+        self.update((w, self.earlier[w]) for w in unknown & self.earlier.keys())
+        new = list(unknown.difference(self))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[word] = array("i", found.ids).tobytes()
         end = array("i", [end_id]).tobytes()

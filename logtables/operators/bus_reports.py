@@ -178,6 +178,18 @@ def from_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
     return df.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
+def end_positions(records: DataFrame, group_id: str) -> DataFrame:
+    """The commits of a group that has read all records: one row per topic partition."""
+    return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
+        F.lit(group_id).alias("group_id"),
+        "topic",
+        "partition",
+        "committed_offset",
+        F.current_timestamp().alias("commit_time"),
+        F.lit(None).cast("string").alias("commit_metadata"),
+    )
+
+
 def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Keep each stored row independently with probability ``fraction``.
 

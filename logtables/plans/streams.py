@@ -11,14 +11,14 @@ returns the running query while the output table grows as windows close.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logtables.operators.parsing import DEVICE_TOPIC, WEBLOG_TOPICS, access_status, parse_access_records, parse_device_records
 from logtables.schemas import ACCESS_COLUMNS
 from logtables.session import prepare, run_dir
 from logtables.sources.bus import replay_table, select_topics
-from logtables.streaming import windows
+from logtables.streaming import partials, windows
 from logtables.streaming.land import each_batch, land, run
 
 
@@ -55,14 +55,16 @@ def stream_error_rate_alerts(
     return _land_and_read(alerts, out, trigger)
 
 
-def stream_device_session_windows(records: DataFrame, out: str, delay: str = "4 days", trigger=None) -> DataFrame:
-    """Event-time device sessions (30-minute covers that overlap or touch merge)."""
-    return _land_and_read(windows.device_sessions(_decoded(records), "30 minutes", delay), out, trigger)
+def device_session_windows(records: DataFrame, out: str, trigger=None) -> DataFrame:
+    """Event-time device sessions (30-minute covers that overlap or touch merge), however late an event comes."""
+    run(partials.land_partials(_decoded(records), partials.device_activity, f"{out}/partials", f"{out}/checkpoint", trigger))
+    return partials.merged_sessions(records.sparkSession.read.parquet(f"{out}/partials"))
 
 
-def stream_app_event_counts(records: DataFrame, out: str, delay: str = "4 days", trigger=None) -> DataFrame:
-    """Events and distinct devices per five-minute window of event time and app."""
-    return _land_and_read(windows.app_event_counts(_decoded(records), "5 minutes", delay), out, trigger)
+def app_event_counts(records: DataFrame, out: str, trigger=None) -> DataFrame:
+    """Events and distinct devices per five-minute window of event time and app, however late an event comes."""
+    run(partials.land_partials(_decoded(records), partials.app_device_counts, f"{out}/partials", f"{out}/checkpoint", trigger))
+    return partials.merged_app_counts(records.sparkSession.read.parquet(f"{out}/partials"))
 
 
 def dedupe_stream(records: DataFrame, out: str, delay: str = "7 hours", trigger=None) -> DataFrame:
@@ -73,64 +75,54 @@ def dedupe_stream(records: DataFrame, out: str, delay: str = "7 hours", trigger=
 def publish_running_totals(parsed: DataFrame, out: str, view: str | None = None, trigger=None) -> DataFrame:
     """Keep per-client totals current and publish them after every batch.
 
-    Each batch writes the complete current totals as a new folder
-    ``<out>/totals/batch=<id>``; readers take the newest one (optionally
-    through session view ``view``), so no reader ever sees a half-written
-    table. Returns the newest totals.
+    Each batch lands only the sums of its own clients; the published totals (and
+    session view ``view``, if named) add up those of all batches.
     """
     spark = parsed.sparkSession
-    totals = windows.running_client_totals(parsed)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        path = f"{out}/totals/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
+    def totals() -> DataFrame:
+        return partials.merged_client_totals(spark.read.parquet(f"{out}/partials"))
+
+    def publish() -> None:
         if view:
-            spark.read.parquet(path).createOrReplaceTempView(view)
+            totals().createOrReplaceTempView(view)
 
-    run(each_batch(totals, publish, f"{out}/checkpoint", trigger, output_mode="complete"))
-    newest = spark.read.parquet(f"{out}/totals").agg(F.max("batch")).collect()[0][0]
-    return spark.read.parquet(f"{out}/totals/batch={newest}")
+    run(partials.land_partials(parsed, partials.client_totals, f"{out}/partials", f"{out}/checkpoint", trigger, publish))
+    return totals()
 
 
 def count_batches(records: DataFrame, out: str, trigger=None) -> DataFrame:
     """Land a stream's parsed access-log rows and count records and valid rows per micro-batch.
 
     The counts are an observation on the same pass that writes the rows (no
-    second pass over the batch); Spark reports them with each batch's progress.
-    Rows land through the exactly-once file sink in ``<out>/table``,
-    partitioned by the UTC hour of their record time, so a batch without valid
-    rows writes no data file. When the stream stops, one
-    (batch_hour, records, valid_rows) row per batch of this run is written to
-    ``<out>/counts``; batch_hour is the start of the hour of the batch's
-    earliest record time.
+    second pass over the batch) and are written right after them, so a restart
+    keeps the counts of all batches. Rows land in ``<out>/table`` below the UTC
+    hour of their record time and their batch, which a repeated batch replaces;
+    a batch without valid rows writes no data file there. ``<out>/counts`` has one
+    row per batch; batch_hour is the start of the hour of its earliest record time.
     """
-    spark = records.sparkSession
-    status = access_status(select_topics(records, WEBLOG_TOPICS), keep=["timestamp"])
-    observed = status.observe(
-        "batch_counts",
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("parsed"), 1)).alias("valid_rows"),
-        F.min("timestamp").alias("first"),
-    )
-    rows = observed.where("parsed").select(*ACCESS_COLUMNS, F.date_trunc("hour", "timestamp").alias("arrival_hour"))
-    key = "spark.sql.streaming.numRecentProgressUpdates"
-    before = spark.conf.get(key)
-    # Keep every batch's progress of this run, not only the latest hundred.
-    spark.conf.set(key, "1000000")
-    try:
-        query = run(land(rows, f"{out}/table", f"{out}/checkpoint", ["arrival_hour"], trigger))
-    finally:
-        spark.conf.set(key, before)
-    counts = []
-    for progress in query.recentProgress:
-        m = progress.observedMetrics.get("batch_counts")
-        if m is not None and m["records"]:
-            counts.append((progress.batchId, m["first"], m["records"], m["valid_rows"]))
-    table = spark.createDataFrame(counts, "batch_id long, first string, records long, valid_rows long")
-    table = table.withColumn("first", F.to_timestamp("first"))
-    table.coalesce(1).write.mode("append").parquet(f"{out}/counts")
-    done = spark.read.parquet(f"{out}/counts")
-    return done.select(F.date_trunc("hour", "first").alias("batch_hour"), "records", "valid_rows")
+    partials.refuse_other_checkpoint(records.sparkSession, f"{out}/counts", f"{out}/checkpoint")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        observed = access_status(select_topics(batch, WEBLOG_TOPICS), keep=["timestamp"]).observe(
+            seen,
+            F.count(F.lit(1)).alias("records"),
+            F.count(F.when(F.col("parsed"), 1)).alias("valid_rows"),
+            F.min(F.unix_micros("timestamp")).alias("first"),
+        )
+        hour = F.date_trunc("hour", "timestamp").alias("arrival_hour")
+        rows = observed.where("parsed").select(*ACCESS_COLUMNS, hour, F.lit(batch_id).alias("batch"))
+        # No shuffle before the write: adaptive execution would drop the observation of a batch without valid rows.
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("arrival_hour", "batch").parquet(f"{out}/table")
+        counts = [(seen.get["first"], seen.get["records"], seen.get["valid_rows"])]
+        table = batch.sparkSession.createDataFrame(counts, "first long, records long, valid_rows long")
+        table.coalesce(1).write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+
+    run(each_batch(records, write, f"{out}/checkpoint", trigger))
+    done = records.sparkSession.read.parquet(f"{out}/counts").where("records > 0")
+    return done.select(F.date_trunc("hour", F.timestamp_micros("first")).alias("batch_hour"), "records", "valid_rows")
 
 
 # Jobs that replay a stored records table directly.
@@ -144,3 +136,13 @@ def stream_client_request_totals(spark: SparkSession, tables_dir: str) -> DataFr
     prepare(spark)
     records = replay_table(spark, tables_dir, "weblog_records")
     return publish_running_totals(_parsed(records), run_dir(spark, "client-totals"), view="client_request_totals")
+
+
+def stream_device_session_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return device_session_windows(replay_table(spark, tables_dir, "device_records"), run_dir(spark, "device-sessions"))
+
+
+def stream_app_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return app_event_counts(replay_table(spark, tables_dir, "device_records"), run_dir(spark, "app-counts"))

@@ -1,10 +1,11 @@
-"""Event-time windows and sessions on streams, emitted once per window.
+"""Windows of record time on streams, emitted once per window.
 
 Each aggregation runs in append mode behind a watermark: a window's row is
 written once, when the watermark (latest event time seen minus the lateness
 allowance) passes its end, and its state is then dropped, so state stays
 bounded by the allowance. Rows later than the allowance are left out by Spark;
-choose the allowance wider than the latest lateness you expect.
+choose the allowance wider than the latest lateness you expect. For times that
+no allowance bounds, see ``logtables.streaming.partials``.
 """
 
 from __future__ import annotations
@@ -53,42 +54,6 @@ def error_rate_alerts(
     return df.where((F.col("requests") >= min_requests) & (F.col("error_rate") >= threshold))
 
 
-def device_sessions(decoded: DataFrame, gap: str = "30 minutes", delay: str = "4 days") -> DataFrame:
-    """Event-time sessions per device: events whose ``gap`` covers overlap or touch share one."""
-    df = decoded.where(F.col("time") != 0).withColumn("_et", F.timestamp_millis("time"))
-    df = df.withWatermark("_et", delay).groupBy("deviceId", F.session_window("_et", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    return df.select("deviceId", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "events")
-
-
-def app_event_counts(decoded: DataFrame, length: str = "5 minutes", delay: str = "4 days") -> DataFrame:
-    """Events and distinct devices per (tumbling event-time window, appName).
-
-    Two chained stateful aggregations: events per (window, app, device), then
-    per (window, app) the sum of those counts and the number of devices. The
-    second regroups on ``window_time`` of the first window, so both emit once
-    when the watermark passes the window's end and no device list is kept.
-    """
-    df = decoded.where(F.col("time") != 0).withColumn("_et", F.timestamp_millis("time"))
-    per_device = df.withWatermark("_et", delay).groupBy(F.window("_et", length).alias("w"), "appName", "deviceId").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    per_app = per_device.groupBy(F.window(F.window_time("w"), length).alias("w2"), "appName").agg(
-        F.sum("_n").cast("long").alias("events"), F.count(F.lit(1)).alias("devices")
-    )
-    return per_app.select(F.col("w2.start").alias("window_start"), "appName", "events", "devices")
-
-
 def dedupe_positions(records: DataFrame, delay: str = "7 hours") -> DataFrame:
     """Pass the first copy of each (topic, partition, offset); seen positions are kept for ``delay``."""
     return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-
-
-def running_client_totals(parsed: DataFrame) -> DataFrame:
-    """Requests, bytes and latest record time per client address, updated every batch."""
-    return parsed.groupBy("ipAddress").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.sum("contentSize").cast("long").alias("bytes"),
-        F.max("timestamp").alias("last_seen"),
-    )

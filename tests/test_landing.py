@@ -13,6 +13,7 @@ from logtables.sinks.files import append, append_daily
 from logtables.sinks.fs import data_files
 from logtables.sources.bus import replay_stream
 from logtables.sources.tables import read_landed
+from logtables.streaming import partials
 
 BASE = dt.datetime(2025, 3, 30, 10, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -195,13 +196,9 @@ def test_device_sessions_merge_touching_covers(spark, scratch):
     times = [base, base + 1_800_000, base + 5_400_001, base + 7_200_001]
     rows = [(i, '{"deviceId":1,"time":%d}' % t, "device.events", 0) for i, t in enumerate(times)]
     write_chunk(spark, rows, f"{scratch}/bus")
-    # Made-up end-of-replay message far in the future, so every real session closes.
-    end = [(None, b'{"deviceId":-1,"time":221845392000000}', "device.events", 0, 99,
-            dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc), 0)]
-    spark.createDataFrame(end, ENVELOPE).write.parquet(f"{scratch}/end")
-    stream = replay_stream(spark, f"{scratch}/bus").unionByName(replay_stream(spark, f"{scratch}/end"))
+    stream = replay_stream(spark, f"{scratch}/bus")
     got = sorted((r.session_start, r.session_end, r.events) for r in
-                 streams.stream_device_session_windows(stream, f"{scratch}/out").collect())
+                 streams.device_session_windows(stream, f"{scratch}/out").collect())
     start = dt.datetime(2025, 3, 30)
     assert got == [
         (start, start + dt.timedelta(hours=1), 2),
@@ -280,10 +277,10 @@ def test_app_event_counts_with_late_events(spark, scratch):
             (4, base - 86_400_000 * 2, "a")]  # an event two days late
     rows = [(i, '{"deviceId":%d,"time":%d,"appName":"%s"}' % m, "device.events", i) for i, m in enumerate(msgs)]
     rows.append((9, '{"deviceId":5,"time":%d}' % (base + 10), "device.events", 9))  # no app name
-    end = b'{"deviceId":-1,"time":221845392000000}'
-    stream = _with_end(spark, scratch, rows, end, "device.events")
+    write_chunk(spark, rows, f"{scratch}/bus")
+    stream = replay_stream(spark, f"{scratch}/bus")
     got = sorted(((r.window_start - dt.datetime(2025, 3, 30)).total_seconds(), r.appName or "", r.events, r.devices)
-                 for r in streams.stream_app_event_counts(stream, f"{scratch}/out").collect())
+                 for r in streams.app_event_counts(stream, f"{scratch}/out").collect())
     assert got == [(-172800.0, "a", 1, 1), (0.0, "", 1, 1), (0.0, "a", 3, 2), (300.0, "b", 1, 1)]
 
 
@@ -321,3 +318,55 @@ def test_hot_key_is_written_by_several_tasks(spark, scratch):
     hot = [f for f in data_files(spark, out) if "ipAddress=10.0.0.1/" in f]
     cold = [f for f in data_files(spark, out) if "ipAddress=10.0.0.0/" in f]
     assert len(hot) > 1 and len(cold) == 1
+
+
+def test_long_address_and_method_land_and_read_back(spark, scratch):
+    # Made-up tokens too long for a folder name, one that names the null folder, and a plain one.
+    names = [("a" * 300, "GET"), ("a" * 299 + "b", "G" * 300), ("__HIVE_DEFAULT_PARTITION__", "é" * 61), ("10.0.0.1", "GET")]
+    rows = [(i, f'{a} - - [30/Mar/2025:10:00:00 +0000] "{m} / HTTP/1.1" 200 5', "weblog.edge", i) for i, (a, m) in enumerate(names)]
+    write_chunk(spark, rows, f"{scratch}/bus")
+    ingest.ingest_access_logs(replay_stream(spark, f"{scratch}/bus"), f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    assert sorted((r.ipAddress, r.method) for r in ingest.landed_access_logs(spark, f"{scratch}/out").collect()) == sorted(names)
+    one = ingest.landed_access_logs(spark, f"{scratch}/out", F.col("ipAddress") == "10.0.0.1")
+    assert one.count() == 1 and len(one.inputFiles()) >= 1
+    out = maintenance.compact_access_logs(spark, f"{scratch}/out", f"{scratch}/compacted")
+    assert sorted((r.ipAddress, r.method) for r in out.collect()) == sorted(names)
+
+
+def test_wrong_clocks_count_alike_in_one_batch_and_in_many(spark, scratch):
+    base = 1743292800000
+    # Made-up events: a time in seconds, a clock years ahead, and a session whose parts come in different batches.
+    times = [[base, base + 1_700_000], [base // 1000, base + 10**11], [base + 3_000_000, base - 600_000], [base + 60_000]]
+    for c, chunk in enumerate(times):
+        rows = [(10 * c + i, '{"deviceId":%d,"time":%d,"appName":"a"}' % (i % 2, t), "device.events", c) for i, t in enumerate(chunk)]
+        write_chunk(spark, rows, f"{scratch}/bus/c{c}")
+    for job in (streams.device_session_windows, streams.app_event_counts):
+        one = job(replay_stream(spark, f"{scratch}/bus", recursive=True), f"{scratch}/one-{job.__name__}")
+        many = job(replay_stream(spark, f"{scratch}/bus", 1, recursive=True), f"{scratch}/many-{job.__name__}")
+        assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+        assert sum(r.events for r in many.collect()) == 7
+
+
+def test_batch_counts_survive_a_restart(spark, scratch):
+    write_chunk(spark, [(0, line(0), "weblog.edge", 0), (1, "junk", "weblog.edge", 5)], f"{scratch}/bus/a")
+    streams.count_batches(replay_stream(spark, f"{scratch}/bus", recursive=True), f"{scratch}/out")
+    write_chunk(spark, [(2, line(2), "weblog.edge", 3600)], f"{scratch}/bus/b")
+    got = streams.count_batches(replay_stream(spark, f"{scratch}/bus", recursive=True), f"{scratch}/out")
+    assert sorted((r.batch_hour.hour, r.records, r.valid_rows) for r in got.collect()) == [(10, 2, 1), (11, 1, 1)]
+    with pytest.raises(ValueError):
+        partials.refuse_other_checkpoint(spark, f"{scratch}/out/counts", f"{scratch}/other")
+
+
+@pytest.mark.parametrize("job, name", [(ingest.resume_access_logs_job, "weblog_records"), (ingest.resume_device_events_job, "device_records")])
+def test_resume_appends_and_moves_on(spark, scratch, job, name):
+    topic, make = ("weblog.edge", line) if name == "weblog_records" else ("device.events", lambda i: device(i, 1743292800000))
+    table = f"{scratch}/{name}.parquet"
+    write_chunk(spark, [(i, make(i), topic, i) for i in range(6)], table)
+    commits = [("weblog-lander", "weblog.edge", 0, 4, BASE, None), ("device-lander", "device.events", 0, 4, BASE, None)]
+    columns = "group_id string, topic string, partition int, committed_offset long, commit_time timestamp, commit_metadata string"
+    spark.createDataFrame(commits, columns).write.parquet(f"{scratch}/consumer_offsets.parquet")
+    places = {"path": f"{scratch}/landing", "positions": f"{scratch}/positions"}
+    assert job(spark, scratch, **places).count() == 2
+    assert job(spark, scratch, **places).count() == 2
+    write_chunk(spark, [(6, make(6), topic, 6)], table)
+    assert job(spark, scratch, **places).count() == 3

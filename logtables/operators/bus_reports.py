@@ -53,8 +53,14 @@ def dedupe_positions(records: DataFrame) -> DataFrame:
 
 
 def duplicate_payloads(records: DataFrame) -> DataFrame:
-    """Payloads found at two or more positions of a topic, with the first position."""
-    positions = records.where(F.col("value").isNotNull()).groupBy("topic", "value", "partition", "offset").agg(
+    """Payloads found at two or more positions of a topic, with the first position.
+
+    Hashes alone tell which payloads may repeat; only those are gathered and compared byte for byte.
+    """
+    hashed = records.where(F.col("value").isNotNull()).withColumn("_hash", F.xxhash64("topic", "value"))
+    place = F.struct("partition", "offset")
+    repeated = hashed.groupBy("_hash").agg(F.min(place).alias("_a"), F.max(place).alias("_b")).where("_a < _b")
+    positions = hashed.join(repeated, "_hash", "left_semi").groupBy("topic", "value", "partition", "offset").agg(
         F.min("timestamp").alias("timestamp")
     )
     first = F.min(F.struct("timestamp", "partition", "offset"))

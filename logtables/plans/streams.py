@@ -116,9 +116,9 @@ def count_batches(records: DataFrame, out: str, trigger=None) -> DataFrame:
         # No shuffle before the write: adaptive execution would drop the observation of a batch without valid rows.
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("arrival_hour", "batch").parquet(f"{out}/table")
-        counts = [(seen.get["first"], seen.get["records"], seen.get["valid_rows"])]
-        table = batch.sparkSession.createDataFrame(counts, "first long, records long, valid_rows long")
-        table.coalesce(1).write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
+        counts = [F.lit(seen.get[name]).cast("long").alias(name) for name in ("first", "records", "valid_rows")]
+        row = batch.sparkSession.range(0, 1, 1, 1).select(*counts)
+        row.write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
 
     run(each_batch(records, write, f"{out}/checkpoint", trigger))
     done = records.sparkSession.read.parquet(f"{out}/counts").where("records > 0")

@@ -99,6 +99,22 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return lists.select("members").mapInArrow(verify, "fp bigint, hub bigint").distinct()
 
 
+def grouped_prints(documents: DataFrame, words: int, max_bits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fingerprints of all rows, the component of each distinct fingerprint, and the first row of each component.
+
+    Returns (doc_id, text_hash, fp), (fp, component) and (component, first), where
+    ``first`` has the least doc_id, or none if no row of the component has one.
+    """
+    small_batches(documents.sparkSession)
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint("text", words).alias("fp"))
+    prints = written(rows, "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    distinct = prints.groupBy("fp").agg(F.min(row).alias("first"))
+    components = bipartite_components(near_links(distinct.select("fp"), max_bits), "fp", "hub")
+    known = distinct.join(components, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    return prints, known.select("fp", "component"), known.groupBy("component").agg(F.min("first").alias("first"))
+
+
 def duplicate_components(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fp, component_id) of each document; component_id is the least doc_id reachable over links.
 
@@ -106,25 +122,20 @@ def duplicate_components(documents: DataFrame, words: int = SHINGLE_WORDS, max_b
     have fingerprint zero and link like any other. Null doc_ids join their
     component without naming it.
     """
-    small_batches(documents.sparkSession)
-    prints = written(documents.select("doc_id", fingerprint("text", words).alias("fp")), "fingerprints")
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    components = bipartite_components(near_links(distinct.select("fp"), max_bits), "fp", "hub")
-    known = distinct.join(components, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    least = known.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = known.select("fp", "component").join(least, "component").select("fp", "component_id")
+    prints, known, firsts = grouped_prints(documents, words, max_bits)
+    named = known.join(firsts, "component").select("fp", F.col("first.doc_id").alias("component_id"))
     return prints.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_first_of_each(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each near-duplicate component, the one with the least doc_id; all its columns stay.
 
-    Of rows that repeat a doc_id one stays. Rows without a doc_id stay only if their whole component has none.
+    Rows are told apart by doc_id and text together, so different texts stay even if they repeat a doc_id or have none.
     """
-    components = duplicate_components(documents, words, max_bits)
-    firsts = components.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    kept = documents.join(firsts, documents["doc_id"].eqNullSafe(firsts["first"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    _, _, components = grouped_prints(documents, words, max_bits)
+    firsts = components.select(F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
+    same = documents["doc_id"].eqNullSafe(firsts["first_id"]) & (F.xxhash64(documents["text"]) == firsts["first_hash"])
+    return documents.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -156,6 +156,14 @@ def test_near_duplicates_against_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(got.values()))
 
 
+def test_different_texts_stay_without_or_with_a_repeated_id(spark):
+    rng = random.Random(6)
+    texts = [sentence(rng, 40) for _ in range(12)]
+    rows = [(None if i < 8 else 5, t, None, None, len(t)) for i, t in enumerate(texts)]
+    kept = near_duplicates.keep_first_of_each(spark.createDataFrame([*rows, *rows, (3, texts[0], None, None, 0)], DOCUMENT))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(3, texts[0]), *((r[0] or 0, r[1]) for r in rows[1:])])
+
+
 def test_linking_within_a_list_follows_chains():
     chain = np.array([0, 0b11, 0b1111, 0b111111, 0b111 << 40], np.int64)
     assert near_duplicates.linked(chain, 2).tolist() == [0, 0, 0, 0, 4]

@@ -130,6 +130,13 @@ def test_recurring_lines(spark, scratch):
     assert {r.doc_id for r in kept.collect()} == {0, 1, 2, 3, 5, 6} and kept.columns[-2:] == ["doc", "dropped"]
 
 
+def test_rows_of_numbers_are_no_template(spark):
+    wide = [" ".join(str(n * k) for n in range(1, 21)) for k in (3, 7)]
+    texts = ["12 34 56 78 90", "7 8 9 10 11", "| Oslo | 5 | 81 | 3 |", "| Oslo | 6 | 75 | 4 |", *wide, wide[0] + " 1", wide[0] + " 2", "7 8 9 10 11"]
+    rows = lines.drop_recurring_lines(documents(spark, texts)).orderBy("original.doc_id").collect()
+    assert [r.text for r in rows] == [*texts[:-1], ""]
+
+
 def brute_components(prints, bits):
     label = {i: i for i in prints}
     changed = True

@@ -137,6 +137,14 @@ def test_rows_of_numbers_are_no_template(spark):
     assert [r.text for r in rows] == [*texts[:-1], ""]
 
 
+def test_short_lines_recur_in_many_documents_only(spark):
+    notice = "本网站所有内容均受版权保护，" * 3
+    often, seldom = lines.SHORT_DOCUMENTS, lines.SHORT_DOCUMENTS - 1
+    texts = [f"All rights reserved.\n}}\n\n{'Read more' if i < seldom else 'Other'}" for i in range(often)]
+    rows = lines.drop_recurring_lines(documents(spark, [*texts, notice, f"own\n{notice}"])).orderBy("original.doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], *(t.split("\n", 1)[1] for t in texts[1:]), notice, "own"]
+
+
 def brute_components(prints, bits):
     label = {i: i for i in prints}
     changed = True

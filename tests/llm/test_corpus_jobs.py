@@ -145,6 +145,17 @@ def test_short_lines_recur_in_many_documents_only(spark):
     assert [r.text for r in rows] == [texts[0], *(t.split("\n", 1)[1] for t in texts[1:]), notice, "own"]
 
 
+def test_edited_copies_of_lines_recur(spark):
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(106)]
+
+    def edited(count, every, size=106):
+        return " ".join("changed" if i >= 5 and i % every == 0 and i // every <= count else w for i, w in enumerate(words[:size]))
+
+    texts = [edited(0, 1), edited(3, 30), edited(10, 10), edited(17, 6), edited(0, 1, 12), edited(1, 8, 12), edited(2, 5, 12)]
+    rows = lines.drop_recurring_lines(documents(spark, texts)).orderBy("original.doc_id").collect()
+    assert [r.n_dropped for r in rows] == [0, 1, 1, 0, 0, 1, 0]
+
+
 def brute_components(prints, bits):
     label = {i: i for i in prints}
     changed = True

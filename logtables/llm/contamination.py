@@ -1,16 +1,17 @@
 """Finding test items inside training texts, edited copies included.
 
-Three-word runs that few test items share are the seeds. Wherever a text holds
-a seed, the passage around it is aligned with the seed's item word by word
+All three-word runs of the test items are seeds. Wherever a text holds a seed,
+the passage around it is aligned with each of the seed's items word by word
 (Smith-Waterman), so replaced, added and missing words lower the score instead
-of hiding the copy. Items are searched for in blocks of a fixed size, each one
-small enough to be sent to every task.
+of hiding the copy. A run that many items share, as questions on one reading
+passage do, brings them all up; they are first compared with the passage
+together, by the words in common. Items are searched for in blocks of a fixed
+size, each one small enough to be sent to every task.
 """
 
 from __future__ import annotations
 
 import functools
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,12 @@ from logtables.llm.corpus import WordTable, corpus_table, small_batches, written
 
 #: Test items searched for in one pass.
 BLOCK_ITEMS = 20_000
-#: A seed is rare if no more items than this hold it.
-RARE_ITEMS = 8
+#: More passages of one text than this are sifted together before any is aligned.
+FEW_PASSAGES = 16
+#: Passages sifted together begin and end at multiples of so many words.
+SPAN = 64
+#: Seeds looked up at a time.
+HITS = 1 << 20
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, 1, 1
 LEAKS = "array<struct<item_id:bigint,start_word:int,score:double>>"
@@ -65,18 +70,16 @@ class ItemIndex:
         self.words = WordTable(word_code, 1, np.uint64)
         self.ids = [i for i, _ in items]
         self.items = [self.codes(text) for _, text in items]
+        self.lengths = np.array([len(i) for i in self.items], np.int64)
+        self.firsts = np.cumsum(self.lengths) - self.lengths
+        self.vocabulary, self.flat = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.items]), return_inverse=True)
+        self.marked = np.zeros(len(self.vocabulary), bool)
         runs = [seeds_of(codes) for codes in self.items]
-        held = Counter(seed for run in runs for seed in set(run.tolist()))
-        seeds, owners, offsets = [], [], []
-        for owner, run in enumerate(runs):
-            limit = max(RARE_ITEMS, min((held[s] for s in run.tolist()), default=0))
-            rare = [at for at, s in enumerate(run.tolist()) if held[s] <= limit]
-            seeds += run[rare].tolist()
-            owners += [owner] * len(rare)
-            offsets += rare
-        order = np.argsort(np.array(seeds, np.uint64), kind="stable")
-        self.seeds = np.array(seeds, np.uint64)[order]
-        self.owners, self.offsets = np.array(owners, np.int64)[order], np.array(offsets, np.int64)[order]
+        seeds = np.concatenate([np.zeros(0, np.uint64), *runs])
+        owners = np.repeat(np.arange(len(runs)), [len(run) for run in runs])
+        offsets = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(run)) for run in runs)])
+        order = np.argsort(seeds, kind="stable")
+        self.seeds, self.owners, self.offsets = seeds[order], owners[order], offsets[order]
         self.sieve = np.zeros(1 << 22, bool)
         self.sieve[self.seeds >> np.uint64(42)] = True
 
@@ -85,37 +88,67 @@ class ItemIndex:
         codes = self.words.values[rows, 0]
         return codes[codes != 0]
 
+    def copies(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items that share a seed with a text, and where their copies would start; distinct and in order."""
+        at = np.flatnonzero(self.sieve[runs >> np.uint64(42)])
+        first, last = np.searchsorted(self.seeds, runs[at]), np.searchsorted(self.seeds, runs[at], "right")
+        found = last > first
+        at, first, times = at[found], first[found], (last - first)[found]
+        parts = []
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(times) // HITS)) + 1):
+            count = times[part]
+            posting = np.repeat(first[part] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            starts = np.repeat(at[part], count) - self.offsets[posting]
+            parts.append(np.unique((self.owners[posting] << 32) + starts + (1 << 31)))
+        hits = np.unique(np.concatenate(parts))
+        return hits >> 32, (hits & 0xFFFFFFFF) - (1 << 31)
+
+    def likely(self, codes: np.ndarray, owners: np.ndarray, begin: np.ndarray, end: np.ndarray, min_score: float) -> np.ndarray:
+        """Which passages have enough of their item's words for an alignment to reach the score; some that have not may pass."""
+        rows = np.minimum(np.searchsorted(self.vocabulary, codes), len(self.vocabulary) - 1)
+        rows = np.where(self.vocabulary[rows] == codes, rows, -1)
+        spans, of = np.unique((begin // SPAN << 32) + end // SPAN + 1, return_inverse=True)
+        order, enough = np.argsort(of, kind="stable"), np.zeros(len(owners), bool)
+        for span, members in zip(spans.tolist(), np.split(order, np.cumsum(np.bincount(of))[:-1])):
+            near = rows[(span >> 32) * SPAN : (span & 0xFFFFFFFF) * SPAN]
+            near = near[near >= 0]
+            self.marked[near] = True
+            lengths = self.lengths[owners[members]]
+            ends = np.cumsum(lengths)
+            words = np.repeat(self.firsts[owners[members]] - ends + lengths, lengths) + np.arange(ends[-1])
+            shared = np.add.reduceat(self.marked[self.flat[words]], ends - lengths, dtype=np.int64)
+            enough[members] = shared >= min_score * lengths
+            self.marked[near] = False
+        return enough
+
     def leaks(self, text: str | None, min_score: float) -> list[dict]:
         """Items found in a whole text, each with its best passage."""
         codes = self.codes(text)
         if len(codes) < 3:
             return []
-        runs = seeds_of(codes)
-        at = np.flatnonzero(self.sieve[runs >> np.uint64(42)])
-        first, last = np.searchsorted(self.seeds, runs[at]), np.searchsorted(self.seeds, runs[at], "right")
-        times = last - first
-        if not times.sum():
+        owners, starts = self.copies(seeds_of(codes))
+        if not len(owners):
             return []
-        posting = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-        owners, starts = self.owners[posting], np.repeat(at, times) - self.offsets[posting]
-        order = np.lexsort((starts, owners))
-        owners, starts = owners[order], starts[order]
-        lengths = np.array([len(i) for i in self.items])[owners]
+        lengths = self.lengths[owners]
         # Hits of one item whose copies would start close together belong to one passage.
         breaks = np.flatnonzero((np.diff(owners) != 0) | (np.diff(starts) > lengths[1:] // 2)) + 1
+        first, last = np.append(0, breaks), np.append(breaks, len(owners)) - 1
+        owners, lengths, starts, ends = owners[first], lengths[first], starts[first], starts[last] + lengths[first]
+        begin, end = np.maximum(0, starts - lengths // 2), ends + lengths // 2
+        passages = np.arange(len(owners))
+        if len(passages) > FEW_PASSAGES:
+            passages = np.flatnonzero(self.likely(codes, owners, begin, end, min_score))
         best: dict[int, tuple[float, int]] = {}
-        for group in np.split(np.arange(len(owners)), breaks):
-            owner, slack = int(owners[group[0]]), int(lengths[group[0]]) // 2
-            item = self.items[owner]
+        for at in passages.tolist():
+            owner = int(owners[at])
+            item, passage = self.items[owner], codes[begin[at] : end[at]]
             if best.get(owner, (0.0, 0))[0] == 1:
                 continue
-            begin = max(0, int(starts[group[0]]) - slack)
-            passage = codes[begin : int(starts[group[-1]]) + len(item) + slack]
             if np.isin(item, passage).mean() < min_score:
                 continue  # too few words in common for any alignment to reach the score
             score = alignment(item, passage)
             if score >= min_score and score > best.get(owner, (0.0, 0))[0]:
-                best[owner] = score, max(0, int(starts[group[0]]))
+                best[owner] = score, max(0, int(starts[at]))
         return [{"item_id": self.ids[o], "start_word": at, "score": score} for o, (score, at) in sorted(best.items())]
 
 

@@ -255,6 +255,20 @@ def test_leaks_found_despite_edits(spark, scratch):
     assert contamination.without_leaks(documents(spark, texts), benchmark.limit(0)).count() == len(texts)
 
 
+def test_passages_shared_by_many_items_are_found(spark):
+    rng = random.Random(4)
+    passage = sentence(rng, 60)
+    items = [(i, f"{passage} {sentence(rng, 15, ['who', 'when', 'where', 'why'])}") for i in range(40)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    around = sentence(rng, 50, ["clean", "words", "only"])
+    text = f"{around} {passage} {around}"
+    for size in (7, 100):
+        found = [leak for block in contamination.item_blocks(benchmark, size) for leak in contamination.ItemIndex(block.value).leaks(text, 0.5)]
+        assert sorted(leak["item_id"] for leak in found) == list(range(40))
+        assert all(leak["score"] >= 0.8 and leak["start_word"] == 50 for leak in found)
+    assert contamination.without_leaks(documents(spark, [text, around]), benchmark).count() == 1
+
+
 def test_alignment_against_the_textbook():
     rng = np.random.default_rng(1)
     for _ in range(50):

@@ -7,12 +7,15 @@ digests of known licences. Only DataFrame functions are used.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtables.llm.corpus import corpus_table
 
-#: Known licence texts and notices, by SPDX identifier.
+#: Known one-line notices, by SPDX identifier.
 LICENSE_TEXTS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "This work is licensed under the Apache License, version 2.0."),
@@ -25,20 +28,31 @@ LICENSE_TEXTS = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    (
-        "ISC",
-        """Permission to use, copy, modify, and/or distribute this software for any
-purpose with or without fee is hereby granted, provided that the above
-copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
-REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
-AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
-LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
-OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
-PERFORMANCE OF THIS SOFTWARE.""",
-    ),
+]
+
+#: Whole licence texts, one file for each SPDX identifier.
+TEXT_FOLDER = Path(__file__).parent / "license_texts"
+
+#: Titles that short licences carry or leave out.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License"],
+    "ISC": ["ISC License", "The ISC License"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+    "Zlib": ["zlib License", "The zlib License"],
+    "Unlicense": ["The Unlicense"],
+}
+#: Instructions for authors follow this line; copies often leave them out.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+#: Addresses of the Free Software Foundation that copies of its licences give.
+ADDRESS = r"(51 Franklin|59 Temple|675 Mass)[^<>]{0,60}?\d{5}(-\d{4})?,?\s+USA|<https?://fsf\.org/>"
+ADDRESSES = [
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+    "<https://fsf.org/>",
 ]
 
 #: Up to so many digests (a few megabytes) are sent to every task; more are joined by a shuffle.
@@ -84,8 +98,26 @@ def find_licenses(documents: DataFrame, licenses: DataFrame) -> DataFrame:
     )
 
 
+def common_forms(license_id: str, text: str) -> set[str]:
+    """The forms in which a whole licence text is usually copied."""
+    forms = {text, text.replace("COPYRIGHT HOLDER OR CONTRIBUTORS", "COPYRIGHT OWNER OR CONTRIBUTORS")}
+    if TERMS_END in text:
+        terms = text[: text.index(TERMS_END)]
+        forms |= {terms, terms + TERMS_END}
+    forms |= {re.sub(ADDRESS, address, form) for form in forms for address in ADDRESSES}
+    forms |= {f"All rights reserved.\n{form}" for form in forms if license_id in TITLES}
+    return forms | {f"{title}\n{form}" for form in forms for title in TITLES.get(license_id, [])}
+
+
+def whole_texts() -> dict[str, str]:
+    """Known whole licence texts by SPDX identifier."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(TEXT_FOLDER.glob("*.txt"))}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(LICENSE_TEXTS, "license string, text string")
+    """(license, text) of all known notices and whole texts."""
+    whole = [(name, form) for name, text in whole_texts().items() for form in sorted(common_forms(name, text))]
+    return spark.createDataFrame(LICENSE_TEXTS + whole, "license string, text string")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -224,7 +224,7 @@ def test_classes_separate_two_alternating_groups():
 
 
 def test_licenses(spark):
-    isc = licenses.LICENSE_TEXTS[-1][1]
+    isc = licenses.whole_texts()["ISC"]
     texts = [
         "Copyright (c) 2020 A. Person\n\n" + isc.upper().replace("\n", " \n\n "), "text\nReleased under the MIT Licence!\nmore",
         "the MIT License", None, "", "Released under the MIT license",
@@ -233,6 +233,19 @@ def test_licenses(spark):
     assert [tuple(r) for r in found] == [(0, "ISC", True, 0), (1, "MIT", False, 1), (5, "MIT", True, 1)]
 
 
+def test_whole_license_texts(spark):
+    whole = licenses.whole_texts()
+    common = {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "ISC"}
+    assert common <= set(whole)
+    copies = [("MIT", "The MIT License (MIT)\n\nCopyright (c) 2021 A. Person\n\n" + whole["MIT"])]
+    copies += [("BSD-3-Clause", "Copyright (c) 2021, A. Person\nAll rights reserved.\n\n" + whole["BSD-3-Clause"])]
+    copies += [("Apache-2.0", whole["Apache-2.0"].split("   APPENDIX:")[0])]
+    copies += [("GPL-2.0-only", whole["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"))]
+    copies += [(name, text.replace("\n", "\r\n")) for name, text in whole.items()]
+    found = licenses.find_licenses(documents(spark, [text for _, text in copies]), licenses.known_licenses(spark)).where("whole_text")
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == [(i, name) for i, (name, _) in enumerate(copies)]
+
+
 def test_leaks_found_despite_edits(spark, scratch):
     rng = random.Random(9)
     items = [sentence(rng, 30) for _ in range(20)] + [None, "", "too short"]

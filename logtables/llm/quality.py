@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,9 +22,8 @@ from pyspark.sql import functions as F
 from logtables.llm.corpus import WordTable, corpus_table
 
 BUCKETS = 1 << 18
-#: The most labelled texts that a classifier learns from, and the words taken at even distances over each.
+#: The most labelled texts that a classifier learns from, each of them whole.
 LABELLED_TEXTS = 3000
-WORDS_PER_TEXT = 250
 MIN_CHANCE = 0.5
 MIN_WORDS = 50
 SYMBOLS = b"#*$%&|<>"
@@ -49,8 +49,15 @@ def pair_features(hashes: np.ndarray) -> np.ndarray:
     return ((left * np.uint64(0x9E3779B1) + right * np.uint64(0x85EBCA77)) >> np.uint64(13)) % np.uint64(BUCKETS)
 
 
-def spread(words: list[bytes], most: int) -> list[bytes]:
-    return words[:: max(1, -(-len(words) // most))]
+def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct buckets of a whole text's words and neighbouring words, and how many of its features fall into each."""
+    words = text.encode().split()
+    times = Counter(words)
+    singles = np.array([(b, n) for w, n in times.items() for b in word_features(w)], np.int64).reshape(-1, 2)
+    numbers = {w: word_hash(w) for w in times}
+    pairs = pair_features(np.array([numbers[w] for w in words], np.int64)).astype(np.int64)
+    buckets, at = np.unique(np.concatenate([singles[:, 0], pairs]), return_inverse=True)
+    return buckets, np.bincount(at, np.concatenate([singles[:, 1], np.ones(len(pairs))]), len(buckets)).astype(np.int64)
 
 
 @dataclass
@@ -66,18 +73,18 @@ def logistic(x: np.ndarray | float) -> np.ndarray | float:
 
 
 def training_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(good, text) of up to LABELLED_TEXTS documents with a quality label, chosen by a hash of doc_id."""
+    """(doc_id, good, buckets, times) of up to LABELLED_TEXTS documents with a quality label, chosen by a hash of doc_id."""
     known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max("quality").alias("good"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS)
-    texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
-    words = F.split(F.trim("text"), r"\s+")
-    step = F.greatest(F.lit(1), F.ceil(F.size("words") / WORDS_PER_TEXT)).cast("int")
-    return (
-        texts.join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "good", words.alias("words"))
-        .select("doc_id", "good", F.filter("words", lambda w, i: i % step == 0).alias("words"))
-    )
+    texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+    @F.arrow_udf("buckets array<int>, times array<bigint>")
+    def features(column: pa.Array) -> pa.Array:
+        rows = [dict(zip(("buckets", "times"), text_features(t))) for t in column.to_pylist()]
+        return pa.array(rows, pa.struct([("buckets", pa.list_(pa.int32())), ("times", pa.list_(pa.int64()))]))
+
+    return texts.select("doc_id", F.col("good").cast("double").alias("good"), features("text").alias("f")).select("doc_id", "good", "f.*")
 
 
 def train(documents: DataFrame, labels: DataFrame, epochs: int = 8, rate: float = 1500.0) -> QualityModel:
@@ -85,18 +92,13 @@ def train(documents: DataFrame, labels: DataFrame, epochs: int = 8, rate: float
 
     Without labels of both kinds every text gets an even chance.
     """
-    rows = sorted(training_sample(documents, labels).toArrow().to_pylist(), key=lambda r: r["doc_id"])
-    good = np.array([float(r["good"]) for r in rows])
+    rows = training_sample(documents, labels).toArrow().sort_by("doc_id")
+    good = rows["good"].to_numpy()
     if len(set(good)) < 2:
         return QualityModel(np.zeros(BUCKETS), 0.0)
-    texts, shares = [], []  # each text's distinct buckets, and the share of its features that fall into each
-    for row in rows:
-        words = [w.encode() for w in row["words"]]
-        singles = [b for w in words for b in word_features(w)]
-        pairs = pair_features(np.array([word_hash(w) for w in words], np.int64))
-        buckets, times = np.unique(np.concatenate([np.array(singles, np.int64), pairs.astype(np.int64)]), return_counts=True)
-        texts.append(buckets)
-        shares.append(times / max(1, times.sum()))
+    # Each text's distinct buckets, and the share of its features that fall into each.
+    texts = [np.asarray(b.values) for b in rows["buckets"]]
+    shares = [np.asarray(t.values) / max(1, np.asarray(t.values).sum()) for t in rows["times"]]
     random = np.random.default_rng(7)
     weights, bias = np.zeros(BUCKETS), 0.0
     learn = [i for i in range(len(rows)) if i % 5]

@@ -115,6 +115,16 @@ def test_quality_is_learned_for_unseen_texts(spark, data_dir):
     assert len(right) > 500 and np.mean(right) > 0.97
 
 
+def test_quality_learns_from_words_that_stand_together(spark):
+    text = " ".join(f"w{i}" for i in range(900))
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    row = quality.training_sample(documents(spark, [text]), labels).first()
+    words = text.encode().split()
+    want = Counter(b for w in words for b in quality.word_features(w))
+    want.update(quality.pair_features(np.array([quality.word_hash(w) for w in words])).tolist())
+    assert dict(zip(row.buckets, row.times)) == want
+
+
 def test_recurring_lines(spark, scratch):
     long = "This notice of more than fifty words " + " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(50))
     edited = long.replace("wordzb", "changed")

@@ -104,7 +104,8 @@ def mix(documents: DataFrame, weights: DataFrame, epochs: float = MAX_EPOCHS) ->
     ``taken`` counts whole repetitions of the document plus, for one drawn document per source, its first
     words, so that a source's words meet its target to the word. The same rows and seed give the same mixture.
     """
-    cuts = fractional_cuts(documents, source_targets(documents, weights, epochs)).withColumnRenamed("source", "of")
+    # Once written, a small table of sources is known to be small, and documents need not be shuffled to meet it.
+    cuts = written(fractional_cuts(documents, source_targets(documents, weights, epochs)), "source-cuts").withColumnRenamed("source", "of")
     draw, size = F.col("draw"), F.col("size")
     part = F.when(draw < F.col("last_draw"), size).when(draw == F.col("last_draw"), F.round(size * F.col("last_share"))).otherwise(0)
     taken = (F.col("repetitions") * size + part).cast("long")

@@ -30,15 +30,12 @@ SUBSUMED_PERCENT = 50
 TOP = 2000
 #: Words that a task counts before it hands on its stripes.
 CHUNK_WORDS = 1_000_000
-#: The stripe of one word is dealt over so many tasks, by the word that follows.
+#: The stripe of one word is dealt over so many buckets, by the word that follows.
 PARTS = 16
-#: Rows in one batch that leaves a task.
-BATCH = 20_000
 #: A-Z in lower case, tabs as blanks, and each sign that ends a piece of text as a line feed.
 FOLD = bytes.maketrans(
     string.ascii_uppercase.encode() + b"\t.,;:!?\x0b\x0c\r", string.ascii_lowercase.encode() + b" " + b"\n" * 9
 )
-STRIPE = "lang string, first string, part int, after array<struct<rest: string, n: bigint>>"
 
 
 class Vocabulary(dict):
@@ -57,59 +54,71 @@ class Vocabulary(dict):
 
 
 def counted(words: np.ndarray, spelled: pa.Array, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]]:
-    """(first word, part, rest of the phrase, occurrences) of all distinct phrases, one length after the other."""
-    parts = np.fromiter((zlib.crc32(w.as_buffer()) % PARTS for w in spelled), np.int32, len(spelled))
+    """(first word, second word or 0, all words after the first, occurrences) of all distinct phrases, one length after the other."""
     words = np.concatenate([words, np.zeros(max_words, np.int64)])
     at = np.flatnonzero(words)
-    numbers, phrase, counts = np.unique(words[at], return_inverse=True, return_counts=True)
-    first, part, rest = numbers, np.zeros(len(numbers), np.int32), pa.array([b""] * len(numbers), pa.binary())
-    yield first, part, rest, counts
+    first, phrase, counts = np.unique(words[at], return_inverse=True, return_counts=True)
+    second, rest = np.zeros_like(first), pa.array([b""] * len(first), pa.binary())
+    yield first, second, rest, counts
     for length in range(2, max_words + 1):
         following = words[at + length - 1]
         goes_on = following > 0
         at, keys = at[goes_on], phrase[goes_on] * len(spelled) + following[goes_on]
         numbers, phrase, counts = np.unique(keys, return_inverse=True, return_counts=True)
         shorter, last = np.divmod(numbers, len(spelled))
-        part = parts[last] if length == 2 else part[shorter]
         ends = spelled.take(pa.array(last))
         rest = ends if length == 2 else pc.binary_join_element_wise(rest.take(pa.array(shorter)), ends, b" ")
-        first = first[shorter]
-        yield first, part, rest, counts
+        first, second = first[shorter], last if length == 2 else second[shorter]
+        yield first, second, rest, counts
 
 
-def stripes(lang: str, words: np.ndarray, spelled: pa.Array, max_words: int) -> Iterator[pa.RecordBatch]:
-    """One row for each first word and part, and one with an empty first word for the number of all words."""
-    first, part, rest, counts = zip(*counted(words, spelled, max_words))
-    first, part = np.concatenate([[0], *first]), np.concatenate([[0], *part])
-    rest = pa.concat_arrays([pa.array([b""], pa.binary()), *rest])
-    counts = np.concatenate([[np.count_nonzero(words)], *counts])
-    keys = first * PARTS + part
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
+def in_groups(keys: np.ndarray, texts: pa.Array, separator: bytes) -> tuple[np.ndarray, pa.Array]:
+    """The start of each stretch of equal keys, and its texts joined."""
     starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    after = pa.StructArray.from_arrays([rest.take(pa.array(order)).cast(pa.string()), pa.array(counts[order])], ["rest", "n"])
-    row_first, row_part = np.divmod(keys[starts], PARTS)
-    named = pc.if_else(pa.array(row_first > 0), spelled.take(pa.array(row_first)), pa.scalar(b"", pa.binary()))
-    columns = [
-        pa.array([lang] * len(starts), pa.string()),
-        named.cast(pa.string()),
-        pa.array(row_part, pa.int32()),
-        pa.ListArray.from_arrays(pa.array(np.append(starts, len(keys)), pa.int32()), after),
-    ]
-    rows = pa.RecordBatch.from_arrays(columns, ["lang", "first", "part", "after"])
-    yield from (rows.slice(start, BATCH) for start in range(0, len(rows), BATCH))
-
-
-def stripe_counter(max_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    return starts, pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, len(keys)), pa.int32()), texts), separator)
+
+
+def stripes(texts: dict[str, list[np.ndarray]], spelled: pa.Array, max_words: int, buckets: int) -> pa.RecordBatch:
+    """The stripes of texts by language, as text: a row per bucket.
+
+    A line has the number of a language, a word, and then the count and the words of all that follows it,
+    with tabs between them. The line without a word counts all words. A frequent word has a line in several
+    buckets, by the word after it.
+    """
+    every, phrases = [], [pa.array([], pa.binary())]
+    for lang, numbers in enumerate(texts.values()):
+        words = np.concatenate(numbers)
+        every.append(np.array([[lang], [0], [0], [np.count_nonzero(words)]]))
+        phrases.append(pa.array([b""], pa.binary()))
+        for first, second, rest, counts in counted(words, spelled, max_words):
+            every.append(np.stack([np.full_like(first, lang), first, second, counts]))
+            phrases.append(rest)
+    langs, first, second, counts = np.concatenate([np.empty((4, 0), np.int64), *every], axis=1)
+    hashes = np.fromiter((zlib.crc32(word.as_buffer()) for word in spelled), np.int64, len(spelled))
+    keys = ((hashes[first] + hashes[second] % PARTS) % buckets * len(texts) + langs) * len(spelled) + first
+    order = np.argsort(keys, kind="stable")
+    entries = pc.binary_join_element_wise(decimal(counts[order]), pa.concat_arrays(phrases).take(pa.array(order)), b" ")
+    starts, followers = in_groups(keys[order], entries, b"\t")
+    bucket, line = np.divmod(keys[order][starts], len(spelled) * max(len(texts), 1))
+    lang, first = np.divmod(line, len(spelled))
+    lines = pc.binary_join_element_wise(decimal(lang), spelled.take(pa.array(first)), followers, b"\t")
+    starts, joined = in_groups(bucket, lines, b"\n")
+    columns = [pa.array(bucket[starts], pa.int32()), pa.array([list(texts)] * len(starts), pa.list_(pa.string())), joined.cast(pa.string())]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "langs", "stripes"])
+
+
+def decimal(numbers: np.ndarray) -> pa.Array:
+    return pa.array(numbers).cast(pa.string()).cast(pa.binary())
+
+
+def stripe_counter(max_words: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For ``mapInArrow`` over (lang, text as bytes): stripes of every CHUNK_WORDS words, or of one longer text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, texts, held = Vocabulary(), defaultdict(list), 0
 
-        def hand_on() -> Iterator[pa.RecordBatch]:
-            spelled = pa.array(vocabulary, pa.binary())
-            for lang, numbers in texts.items():
-                yield from stripes(lang, np.concatenate(numbers), spelled, max_words)
+        def hand_on() -> pa.RecordBatch:
+            return stripes(texts, pa.array([b"", *list(vocabulary)[1:]], pa.binary()), max_words, buckets)
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -117,13 +126,25 @@ def stripe_counter(max_words: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 texts[lang].append(numbers)
                 held += len(numbers)
                 if held >= CHUNK_WORDS:
-                    yield from hand_on()
+                    yield hand_on()
                     vocabulary, texts, held = Vocabulary(), defaultdict(list), 0
-        yield from hand_on()
+        yield hand_on()
 
     return count
 
 
+def merged_stripes(stripes: DataFrame, buckets: int) -> DataFrame:
+    """(lang, first, rest, n): equal entries of all stripes added up, after one shuffle of whole buckets."""
+    lines = stripes.repartitionById(buckets, F.col("bucket")).select("bucket", "langs", F.explode(F.split("stripes", "\n")).alias("line"))
+    start = F.substring_index("line", "\t", 2)
+    followers = F.split(F.substr("line", F.length(start) + 2), "\t")
+    lang = F.get("langs", F.substring_index(start, "\t", 1).cast("int"))
+    entries = lines.select("bucket", lang.alias("lang"), F.substring_index(start, "\t", -1).alias("first"), F.explode(followers).alias("entry"))
+    count = F.substring_index("entry", " ", 1)
+    counted = entries.select("bucket", "lang", "first", F.substr("entry", F.length(count) + 2).alias("rest"), count.cast("long").alias("n"))
+    return counted.groupBy("bucket", "lang", "first", "rest").agg(F.sum("n").alias("n"))
+
+
 def phrase_counts(documents: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """(lang, phrase, n_words, n) of phrases that occur at least ``min_count`` times, single words included.
 
@@ -132,9 +153,10 @@ def phrase_counts(documents: DataFrame, max_words: int = MAX_WORDS, min_count: i
     texts = documents.where("text IS NOT NULL").select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")
     )
-    dealt = texts.mapInArrow(stripe_counter(max_words), STRIPE).repartition("lang", "first", "part")
-    entries = dealt.select("lang", "first", "part", F.inline("after"))
-    merged = entries.groupBy("lang", "first", "part", "rest").agg(F.sum("n").alias("n"))
+    # Most phrases are rare, so the merged stripes are large: small buckets keep them in memory.
+    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stripes = texts.mapInArrow(stripe_counter(max_words, buckets), "bucket int, langs array<string>, stripes string")
+    merged = merged_stripes(stripes, buckets)
     phrase = F.concat_ws(" ", "first", F.nullif("rest", F.lit("")))
     n_words = F.when(F.col("first") == "", 0).otherwise(F.size(F.split(phrase, " ")))
     return merged.where((F.col("n") >= min_count) | (F.col("first") == "")).select("lang", phrase.alias("phrase"), n_words.alias("n_words"), "n")

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
-def _check_name(name: str) -> str:
+def check_name(name: str) -> str:
+    """The name, if it is a plain identifier."""
     if not _NAME.match(name):
         raise ValueError(f"not a plain identifier: {name!r}")
     return name
@@ -30,7 +31,7 @@ def register_view(spark: SparkSession, name: str, path: str, schema: T.StructTyp
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(path)
-    df.createOrReplaceTempView(_check_name(name))
+    df.createOrReplaceTempView(check_name(name))
     return spark.table(name)
 
 
@@ -41,23 +42,28 @@ def register_table(spark: SparkSession, name: str, path: str, like_view: str | N
     given, which also reads partitioned directories without a partition
     recovery step; otherwise it is taken from the files.
     """
-    _check_name(name)
+    check_name(name)
     location = path.replace("'", "\\'")
     if like_view:
-        spark.sql(f"CREATE TABLE {name} LIKE {_check_name(like_view)} USING parquet LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE {name} LIKE {check_name(like_view)} USING parquet LOCATION '{location}'")
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
     return spark.table(name)
 
 
+def store_view(spark: SparkSession, name: str, query_text: str) -> None:
+    """Create or replace a view that is kept in the catalog, for all sessions."""
+    spark.sql(f"CREATE OR REPLACE VIEW {check_name(name)} AS {query_text}")
+
+
 def refresh(spark: SparkSession, name: str) -> None:
     """Make files written after registration visible through a table."""
-    spark.catalog.refreshTable(_check_name(name))
+    spark.catalog.refreshTable(check_name(name))
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop an external table; its files stay."""
-    spark.sql(f"DROP TABLE IF EXISTS {_check_name(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {check_name(name)}")
 
 
 def query(spark: SparkSession, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:

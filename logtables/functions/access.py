@@ -21,6 +21,11 @@ ACCESS_LOG_PATTERN = (
     r'(?<!\S)(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\S+)'
 )
 
+# What follows the match in Combined Log Format: two quoted texts, in which a backslash
+# keeps the character after it from ending the text.
+_QUOTED = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+QUOTED_PAIR = rf"(?s)^ {_QUOTED} {_QUOTED}"
+
 # Java's white-space class, the one the pattern's \s and \S refer to.
 _WHITE_SPACE = r"[ \t\n\x0B\f\r]"
 
@@ -96,6 +101,13 @@ def access_log_fields(match: Column, tokens: Column | None = None) -> Column:
     )
 
 
+def quoted_pair(line: Column, match: Column) -> Column:
+    """A struct of ``referrer`` and ``userAgent``, the two quoted texts right after the match, as written; null without them."""
+    tail = F.substr(line, F.instr(line, match) + F.length(match))
+    texts = F.struct(F.regexp_extract(tail, QUOTED_PAIR, 1).alias("referrer"), F.regexp_extract(tail, QUOTED_PAIR, 2).alias("userAgent"))
+    return F.when(tail.rlike(QUOTED_PAIR), texts)
+
+
 def reject_reason(line: Column, fields: Column) -> Column:
     """Why a line yields no row: ``null_value``, ``no_match`` or ``bad_size``; null if it parses."""
     return (

@@ -135,16 +135,16 @@ def consumer_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     )
 
 
-def start_positions(records: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:
-    """Per topic partition with records: the offset a restarted consumer group begins at.
+def resume_positions(records: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:
+    """Where a consumer group stands in each topic partition with records, and where it will once it has read them.
 
-    The newest commit of the group, or the partition's end (nothing to read)
-    when the group never committed there.
+    ``start_offset`` is the newest commit, null where the group never committed.
+    ``committed_offset`` is the partition's end, or the start if that lies beyond.
     """
     ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end"))
-    commits = latest_commits(offsets.where(F.col("group_id") == group_id)).select("topic", "partition", "committed")
+    commits = latest_commits(offsets.where(F.col("group_id") == group_id)).select("topic", "partition", F.col("committed").alias("start_offset"))
     df = ends.join(commits, ["topic", "partition"], "left")
-    return df.select("topic", "partition", F.coalesce("committed", "_end").alias("start_offset"))
+    return df.select("topic", "partition", "start_offset", F.greatest("start_offset", "_end").alias("committed_offset"))
 
 
 def committed_start_positions(records: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -184,18 +184,6 @@ def from_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
     return df.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
 
 
-def end_positions(records: DataFrame, group_id: str) -> DataFrame:
-    """The commits of a group that has read all records: one row per topic partition."""
-    return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
-        F.lit(group_id).alias("group_id"),
-        "topic",
-        "partition",
-        "committed_offset",
-        F.current_timestamp().alias("commit_time"),
-        F.lit(None).cast("string").alias("commit_metadata"),
-    )
-
-
 def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Keep each stored row independently with probability ``fraction``.
 

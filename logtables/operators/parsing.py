@@ -12,7 +12,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtables.functions.access import access_log_fields, access_log_match, decode_utf8, match_tokens, reject_reason
+from logtables.functions.access import (
+    access_log_fields, access_log_match, decode_utf8, match_tokens, quoted_pair, reject_reason,
+)
 from logtables.functions.device import device_event_fields, event_day, raw_object
 from logtables.schemas import ACCESS_COLUMNS, DEVICE_COLUMNS
 
@@ -58,6 +60,15 @@ def parse_access_records(records: DataFrame, keep: Iterable[str] = (), on_error:
     return df.select(*[F.col(f"_p.{c}").alias(c) for c in ACCESS_COLUMNS], *keep)
 
 
+def parse_combined_records(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """The rows of ``parse_access_records`` with ``referrer`` and ``userAgent`` after the nine columns."""
+    keep = list(keep)
+    df = records.select(*keep, _text(records).alias("_line"))
+    df = df.select(*keep, "_line", quoted_pair(F.col("_line"), access_log_match(F.col("_line"))).alias("_q"))
+    df = _access_parsed(df, [*keep, "_q"], "_line").where(F.col("_p.matched") & F.col("_p.size_ok"))
+    return df.select(*[F.col(f"_p.{c}").alias(c) for c in ACCESS_COLUMNS], "_q.referrer", "_q.userAgent", *keep)
+
+
 def access_rejects(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Records the access-log parser drops, with the line and the reason.
 

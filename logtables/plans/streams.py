@@ -57,14 +57,18 @@ def stream_error_rate_alerts(
 
 def device_session_windows(records: DataFrame, out: str, trigger=None) -> DataFrame:
     """Event-time device sessions (30-minute covers that overlap or touch merge), however late an event comes."""
-    run(partials.land_partials(_decoded(records), partials.device_activity, f"{out}/partials", f"{out}/checkpoint", trigger))
-    return partials.merged_sessions(records.sparkSession.read.parquet(f"{out}/partials"))
+    run(partials.land_partials(
+        _decoded(records), partials.device_activity, partials.added_activity, f"{out}/partials", f"{out}/checkpoint", trigger
+    ))
+    return partials.merged_sessions(partials.read_partials(records.sparkSession, f"{out}/partials"))
 
 
 def app_event_counts(records: DataFrame, out: str, trigger=None) -> DataFrame:
     """Events and distinct devices per five-minute window of event time and app, however late an event comes."""
-    run(partials.land_partials(_decoded(records), partials.app_device_counts, f"{out}/partials", f"{out}/checkpoint", trigger))
-    return partials.merged_app_counts(records.sparkSession.read.parquet(f"{out}/partials"))
+    run(partials.land_partials(
+        _decoded(records), partials.app_device_counts, partials.added_app_counts, f"{out}/partials", f"{out}/checkpoint", trigger
+    ))
+    return partials.merged_app_counts(partials.read_partials(records.sparkSession, f"{out}/partials"))
 
 
 def dedupe_stream(records: DataFrame, out: str, delay: str = "7 hours", trigger=None) -> DataFrame:
@@ -81,13 +85,14 @@ def publish_running_totals(parsed: DataFrame, out: str, view: str | None = None,
     spark = parsed.sparkSession
 
     def totals() -> DataFrame:
-        return partials.merged_client_totals(spark.read.parquet(f"{out}/partials"))
+        return partials.merged_client_totals(partials.read_partials(spark, f"{out}/partials"))
 
     def publish() -> None:
         if view:
             totals().createOrReplaceTempView(view)
 
-    run(partials.land_partials(parsed, partials.client_totals, f"{out}/partials", f"{out}/checkpoint", trigger, publish))
+    merge = partials.merged_client_totals
+    run(partials.land_partials(parsed, partials.client_totals, merge, f"{out}/partials", f"{out}/checkpoint", trigger, publish))
     return totals()
 
 

@@ -38,6 +38,11 @@ ACCESS_LOG = T.StructType(
     ]
 )
 
+# The same with what Combined Log Format adds; both are null in lines without them.
+COMBINED_LOG = T.StructType(
+    ACCESS_LOG.fields + [T.StructField("referrer", T.StringType()), T.StructField("userAgent", T.StringType())]
+)
+
 # One decoded device event; ``time`` is epoch milliseconds.
 DEVICE_EVENT = T.StructType(
     [

@@ -2,43 +2,75 @@
 
 No row is ever too late, however wrong a device's clock is, nothing has to be
 held between batches, and a result can be read at any time. Every function that
-makes partial results has a partner that merges those of all batches.
+makes partial results has a partner that adds up those of several batches, and one
+that turns them into the result.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logtables.sinks.fs import exists
+from logtables.sinks.fs import exists, read_note, write_note
 from logtables.streaming.land import each_batch
 
+#: So many folders of one generation are merged into one of the next.
+FOLDERS = 8
+
 
 def land_partials(
     rows: DataFrame,
     partial: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
     path: str,
     checkpoint: str,
     trigger: str | dict | None = None,
     landed: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Write ``partial(batch)`` to ``<path>/batch=<id>`` for every micro-batch, then call ``landed``.
+    """Write ``partial(batch)`` to a folder of its own for every micro-batch, then call ``landed``.
 
-    A batch that is run again after a failure replaces its own folder, so it counts once.
+    A note in ``path`` names the folders that count; ``read_partials`` follows it. Once
+    FOLDERS folders of one generation are there, ``combine`` turns them into one of the next,
+    so their number grows with the logarithm of the batches and each row is rewritten as
+    seldom. A batch that is run again after a failure counts once. Folders no longer named stay
+    on disk for readers that still use them.
     """
-    refuse_other_checkpoint(rows.sparkSession, path, checkpoint)
+    spark = rows.sparkSession
+    refuse_other_checkpoint(spark, path, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        note = read_note(spark, f"{path}/_current") or {"batch": -1, "folders": []}
+        if note["batch"] < batch_id:
+            folders = [*note["folders"], (0, written_part(partial(batch), path))]
+            while len(full := [f for g, f in folders if g == folders[-1][0]]) >= FOLDERS:
+                merged = combine(spark.read.parquet(*[f"{path}/{folder}" for folder in full]))
+                generation = folders[-1][0] + 1
+                folders = [*folders[: -len(full)], (generation, written_part(merged, path))]
+            write_note(spark, f"{path}/_current", {"batch": batch_id, "folders": folders})
         if landed:
             landed()
 
     return each_batch(rows, write, checkpoint, trigger)
 
 
+def written_part(rows: DataFrame, path: str) -> str:
+    folder = f"part-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{path}/{folder}")
+    return folder
+
+
+def read_partials(spark: SparkSession, path: str) -> DataFrame:
+    """The partial results of all batches so far."""
+    note = read_note(spark, f"{path}/_current")
+    if not note:
+        raise FileNotFoundError(f"no batch has landed in {path}")
+    return spark.read.parquet(*[f"{path}/{folder}" for _, folder in note["folders"]])
+
+
 def refuse_other_checkpoint(spark: SparkSession, path: str, checkpoint: str) -> None:
     """A new checkpoint numbers its batches from zero and would replace the folders of an earlier stream."""
     if exists(spark, path) and not exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
@@ -68,10 +100,13 @@ def app_device_counts(decoded: DataFrame, length: str = "5 minutes") -> DataFram
     return timed.agg(F.count(F.lit(1)).alias("events"))
 
 
+def added_app_counts(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("window_start", "appName", "deviceId").agg(F.sum("events").alias("events"))
+
+
 def merged_app_counts(partials: DataFrame) -> DataFrame:
     """Events and distinct devices per window and app."""
-    per_device = partials.groupBy("window_start", "appName", "deviceId").agg(F.sum("events").alias("events"))
-    return per_device.groupBy("window_start", "appName").agg(
+    return added_app_counts(partials).groupBy("window_start", "appName").agg(
         F.sum("events").alias("events"), F.count(F.lit(1)).alias("devices")
     )
 
@@ -87,11 +122,15 @@ def device_activity(decoded: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     )
 
 
-def merged_sessions(partials: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
-    """Sessions per device: events at most ``gap_ms`` apart share one, which ends that long after its last event."""
-    stretches = partials.groupBy("deviceId", "stretch").agg(
+def added_activity(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("deviceId", "stretch").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events")
     )
+
+
+def merged_sessions(partials: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+    """Sessions per device: events at most ``gap_ms`` apart share one, which ends that long after its last event."""
+    stretches = added_activity(partials)
     in_order = Window.partitionBy("deviceId").orderBy("stretch")
     opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap_ms, F.lit(True))
     numbered = stretches.withColumn("opens", opens.cast("long")).withColumn("session", F.sum("opens").over(in_order))

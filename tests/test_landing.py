@@ -370,3 +370,86 @@ def test_resume_appends_and_moves_on(spark, scratch, job, name):
     assert job(spark, scratch, **places).count() == 2
     write_chunk(spark, [(6, make(6), topic, 6)], table)
     assert job(spark, scratch, **places).count() == 3
+
+
+COMMITS = "group_id string, topic string, partition int, committed_offset long, commit_time timestamp, commit_metadata string"
+
+
+def test_resume_adds_to_a_streamed_landing_and_never_goes_back(spark, scratch):
+    write_chunk(spark, [(i, line(i), "weblog.edge", i) for i in range(3)] + [(0, line(7), "weblog.api", 0)], f"{scratch}/weblog_records.parquet")
+    write_chunk(spark, [(i, device(i, 1743292800000), "device.events", i) for i in range(4)], f"{scratch}/device_records.parquet")
+    # Made-up commits: one past the end of its partition, one in the middle.
+    commits = [("weblog-lander", "weblog.edge", 0, 5, BASE, None), ("device-lander", "device.events", 0, 1, BASE, None)]
+    spark.createDataFrame(commits, COMMITS).write.parquet(f"{scratch}/consumer_offsets.parquet")
+    landing, stream = f"{scratch}/landings/access", replay_stream(spark, f"{scratch}/weblog_records.parquet")
+    ingest.ingest_access_logs(stream, landing, f"{scratch}/cp").awaitTermination()
+    assert ingest.landed_access_logs(spark, landing).count() == 4
+
+    def resumed():
+        found = ingest.resume_and_commit_job(spark, scratch, f"{scratch}/landings").collect()
+        return sorted(tuple(r)[1:] for r in found)
+
+    assert resumed() == [("device.events", 0, 1, 4, 3), ("weblog.api", 0, None, 1, 0), ("weblog.edge", 0, 5, 5, 0)]
+    assert resumed() == [("device.events", 0, 4, 4, 0), ("weblog.api", 0, 1, 1, 0), ("weblog.edge", 0, 5, 5, 0)]
+    more = [(i, line(i), "weblog.edge", i) for i in range(3, 8)] + [(1, line(8), "weblog.api", 1), (2, "junk", "weblog.api", 2)]
+    write_chunk(spark, more, f"{scratch}/weblog_records.parquet")
+    assert resumed() == [("device.events", 0, 4, 4, 0), ("weblog.api", 0, 1, 3, 1), ("weblog.edge", 0, 5, 8, 3)]
+    assert ingest.landed_access_logs(spark, landing).count() == 8
+    assert ingest.landed_device_events(spark, f"{scratch}/landings/device").count() == 3
+
+
+def test_a_batch_stopped_midway_lands_once(spark, scratch, monkeypatch):
+    from logtables.sinks import staged
+
+    df, path, moves = spark.range(40).selectExpr("id", "id % 4 AS k"), f"{scratch}/t", []
+
+    def stop_midway(spark, folder, *rest):
+        first = sorted(os.listdir(folder))[-1]
+        os.makedirs(path, exist_ok=True)
+        os.rename(f"{folder}/{first}", f"{path}/{first}")
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(staged, "merge_folders", stop_midway)
+        with pytest.raises(OSError):
+            staged.append_batch(df, path, ["k"], "s", 3)
+    assert spark.read.parquet(path).count() == 10
+    staged.append_batch(df, path, ["k"], "s", 3)
+    staged.append_batch(df, path, ["k"], "s", 3)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == list(range(40))
+    with pytest.raises(ValueError):
+        staged.append_batch(df, path, ["k"], "s", 2)
+
+
+def test_combined_logs_join_an_older_landing(spark, scratch):
+    start = '10.0.0.1 - - [30/Mar/2025:10:00:00 +0000] "GET /%d HTTP/1.1" 200 5'
+    # Made-up lines: referrers and agents with escapes, missing or cut short.
+    tails = {
+        "": (None, None), ' "-" ""': ("-", ""), r' "a\"b\\" " Agent/1 "': (r"a\"b\\", " Agent/1 "), ' "x" "y" "z" 7': ("x", "y"),
+        ' "only"': (None, None), '  "x" "y"': (None, None), r' "x" "cut\"': (None, None), ' "' + "a" * 50_000 + r'\é" "b"': ("a" * 50_000 + r"\é", "b"),
+    }
+    rows = [(i, start % i + tail, "weblog.edge", i) for i, tail in enumerate(tails)]
+    write_chunk(spark, rows, f"{scratch}/bus")
+    landing = f"{scratch}/landing"
+    ingest.ingest_access_logs(replay_stream(spark, f"{scratch}/bus"), landing, f"{scratch}/cp").awaitTermination()
+    old = ingest.landed_access_logs(spark, landing).collect()
+    for _ in range(2):
+        ingest.ingest_combined_logs(replay_stream(spark, f"{scratch}/bus"), landing, f"{scratch}/cp2").awaitTermination()
+    both = ingest.landed_combined_logs(spark, landing).collect()
+    found = {r.endpoint: (r.referrer, r.userAgent) for r in both if r.referrer is not None}
+    assert found == {f"/{i}": pair for i, pair in enumerate(tails.values()) if pair[0] is not None}
+    assert sorted(tuple(r)[:9] for r in both) == sorted([*map(tuple, old)] * 2)
+
+
+def test_bare_days_take_one_write(spark, scratch):
+    jobs = []
+    for days in (2, 40):
+        df = spark.range(days * 3).selectExpr(f"id % {days} * 86400000 AS time", "id AS deviceId")
+        spark.sparkContext.setJobGroup(f"days-{days}", "")
+        append_daily(df, f"{scratch}/{days}", layout="bare")
+        append_daily(df, f"{scratch}/{days}", layout="bare")
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"days-{days}")))
+        spark.sparkContext._jsc.clearJobGroup()
+        assert spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/{days}").count() == 6 * days
+        assert len(os.listdir(f"{scratch}/{days}/1970/01")) == min(days, 31)
+    assert jobs[0] == jobs[1]

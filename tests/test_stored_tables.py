@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtables.functions.device import top_level_keys
+from logtables.functions.folders import with_folder_names
 from logtables.plans import ingest, maintenance, reports, streams
 from logtables.schemas import ACCESS_LOG
+from logtables.sinks.files import append
+from logtables.sinks.fs import read_note
 from logtables.sources.bus import replay_table
+from logtables.streaming import partials
 
 
 def _as_folders(spark, source, target, names):
@@ -98,3 +102,43 @@ def test_committed_start_positions(spark, data_dir):
         assert got[group].start_positions == json.dumps(want, separators=(",", ":"))
         assert got[group].partitions == len(places)
         assert got[group].uncommitted == sum(o == -1 for t in want.values() for o in t.values())
+
+
+def test_sql_over_a_landing_gives_texts_as_sent(spark, scratch):
+    # Client names and methods made up for the test.
+    rows = [(c, "-", "-", "t", m, "/", "HTTP/1.1", 99, 5) for c, m in (("007", "GET"), ("010", "1e3"), ("a" * 300, "G" * 200), ("7", "GET"))]
+    landing = f"{scratch}/landing"
+
+    def land(some):
+        named = with_folder_names(spark.createDataFrame(some, ACCESS_LOG), ingest.ACCESS_PARTITIONS)
+        append(named, landing, ingest.ACCESS_PARTITIONS)
+
+    land(rows[:3])
+    published = maintenance.publish(spark, landing, "logs", "landing_by_client")
+    assert published.schema.names == ACCESS_LOG.names
+    assert sorted(map(tuple, published.collect())) == sorted(map(tuple, spark.table("logs").collect())) == sorted(rows[:3])
+    assert spark.sql("SELECT count(*) FROM landing_by_client WHERE ipAddress = '007'").first()[0] == 1
+    land(rows[3:])
+    first, again = maintenance.publish(spark, landing), maintenance.publish(spark, landing)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, spark.table("logs").collect())) == sorted(rows)
+    assert first.count() == 4
+    spark.sql("DROP VIEW landing_by_client")
+    spark.sql("DROP TABLE landing_by_client_files")
+    assert ingest.landed_access_logs(spark, landing).count() == 4
+
+
+def test_partial_results_are_merged_step_by_step(spark, scratch):
+    # A made-up stream of one client per batch, and one seen in every batch.
+    total = partials.FOLDERS * 2 + 3
+    for i in range(total):
+        spark.createDataFrame([("a", 1, i), (f"c{i}", 2, i)], "ipAddress string, contentSize long, n int").selectExpr(
+            "ipAddress", "contentSize", "timestamp_seconds(n) AS timestamp").coalesce(1).write.mode("append").parquet(f"{scratch}/rows")
+    stream = spark.readStream.schema("ipAddress string, contentSize long, timestamp timestamp").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/rows")
+    land = lambda: partials.land_partials(stream, partials.client_totals, partials.merged_client_totals, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    land()
+    folders = read_note(spark, f"{scratch}/out/_current")["folders"]
+    assert [generation for generation, _ in folders] == [1, 1, 0, 0, 0]
+    totals = {r.ipAddress: (r.requests, r.bytes, r.last_seen.second) for r in partials.merged_client_totals(partials.read_partials(spark, f"{scratch}/out")).collect()}
+    assert totals == {"a": (total, total, total - 1)} | {f"c{i}": (1, 2, i) for i in range(total)}
+    land()
+    assert read_note(spark, f"{scratch}/out/_current")["folders"] == folders

@@ -69,6 +69,13 @@ def replace_files(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> None
         list(pool.map(lambda pair: _rename(spark, path(pair[0]), path(pair[1]), overwrite=True), pairs))
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    fs, p = _fs_and_path(spark, source)
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(target)
+    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, p, fs, place, False, spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def merge_folders(spark: SparkSession, source: str, target: str, renamed: Callable[[str], str] = str) -> bool:
     """Move all that ``source`` holds into ``target``, next to what is there.
 

@@ -37,7 +37,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a step's rows to the shared folder and read them back, which ends its lineage."""
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    # Writers hold a row group in memory; small ones leave room for the Python workers beside them.
+    df.write.option("parquet.block.size", str(16 << 20)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -56,7 +57,7 @@ class WordTable(dict):
     Memory is bounded by the limit and the longest text.
     """
 
-    def __init__(self, compute: Callable[[bytes], Any], width: int, dtype: type = np.float64, limit: int = 300_000) -> None:
+    def __init__(self, compute: Callable[[bytes], Any], width: int, dtype: type = np.float64, limit: int = 150_000) -> None:
         super().__init__()
         self.compute, self.limit = compute, limit
         self.values = np.zeros((4096, width), dtype)

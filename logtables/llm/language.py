@@ -11,22 +11,26 @@ from __future__ import annotations
 
 import functools
 import zlib
+from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.broadcast import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtables.llm.corpus import WordTable, corpus_table, fold, small_batches
+from logtables.operators.ranking import top_n_per_group
 
 BUCKETS = 1 << 16
 WIDTH = 16
-#: The training sample: texts for each language, and words spread evenly over each text.
+#: The training sample: whole texts for each language.
 TEXTS_PER_LANGUAGE = 600
-WORDS_PER_TEXT = 120
+#: Texts are first ranked within so many parts of a language, which bounds what its last ranking sees.
+PARTS = 16
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -53,23 +57,25 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def training_sample(documents: DataFrame) -> DataFrame:
-    """(lang, words) of up to TEXTS_PER_LANGUAGE texts of each language, chosen by a hash of their text.
-
-    Each text gives up to WORDS_PER_TEXT words, taken at even distances over all of it.
-    """
+    """(lang, pick, text) of up to TEXTS_PER_LANGUAGE different texts of each language, chosen by a hash of their text."""
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("lang").orderBy("pick")
-    picks = labelled.select("lang", F.xxhash64("text").alias("pick")).distinct()
-    picks = picks.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TEXTS_PER_LANGUAGE)
+    picks = labelled.select("lang", F.xxhash64("text").alias("pick")).distinct().withColumn("part", F.pmod("pick", F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        picks = top_n_per_group(picks, group, [F.asc("pick")], TEXTS_PER_LANGUAGE).drop("rank")
     chosen = labelled.select("lang", "text", F.xxhash64("text").alias("pick")).join(
         F.broadcast(picks.select("lang", "pick")), ["lang", "pick"]
     )
-    words = F.split(F.trim("text"), r"\s+")
-    step = F.greatest(F.lit(1), F.ceil(F.size("words") / WORDS_PER_TEXT)).cast("int")
-    spread = chosen.select("lang", "pick", words.alias("words")).select(
-        "lang", "pick", F.filter("words", lambda w, i: i % step == 0).alias("words")
-    )
-    return spread.groupBy("lang", "pick").agg(F.first("words").alias("words"))
+    return chosen.groupBy("lang", "pick").agg(F.first("text").alias("text"))
+
+
+def bucket_shares(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of a text's subwords, and the share of its subwords that fall into each."""
+    words = Counter(text.encode().split())
+    buckets = [subwords(word) for word in words]
+    times = np.repeat([*words.values()], [len(b) for b in buckets])
+    counts = np.bincount(np.fromiter(chain.from_iterable(buckets), np.int64), times)
+    distinct = np.flatnonzero(counts)
+    return distinct, counts[distinct] / counts.sum()
 
 
 def train(documents: DataFrame, epochs: int = 5, rate: float = 0.5) -> LanguageModel:
@@ -78,15 +84,11 @@ def train(documents: DataFrame, epochs: int = 5, rate: float = 0.5) -> LanguageM
     Without any labelled text the model knows no language and rejects every text.
     """
     rows = sorted(training_sample(documents).toArrow().to_pylist(), key=lambda r: (r["pick"], r["lang"]))
-    rows = [r for r in rows if LETTER.search(" ".join(r["words"]))]
+    rows = [r for r in rows if LETTER.search(r["text"])]
     languages = sorted({r["lang"] for r in rows})
     if not rows:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
-    texts, shares = [], []  # each text's distinct buckets, and the share of its subwords that fall into each
-    for row in rows:
-        buckets, times = np.unique([b for w in row["words"] for b in subwords(w.encode())], return_counts=True)
-        texts.append(buckets)
-        shares.append(times / times.sum())
+    texts, shares = zip(*(bucket_shares(r["text"]) for r in rows))
     targets = np.eye(len(languages))[[languages.index(r["lang"]) for r in rows]]
     random = np.random.default_rng(7)
     embedding = random.uniform(-1 / WIDTH, 1 / WIDTH, (BUCKETS, WIDTH))

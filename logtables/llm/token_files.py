@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import unicodedata
 import zlib
 from array import array
 from itertools import chain
@@ -55,14 +56,36 @@ class WordIds(dict):
             self.earlier = dict(self)
             self.clear()
         words = [split_words(t or "") for t in texts]
-        unknown = set(chain.from_iterable(words)).difference(self)
-        self.update((w, self.earlier[w]) for w in unknown & self.earlier.keys())
-        new = list(unknown.difference(self))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = array("i", found.ids).tobytes()
+        unknown = {w for w in chain.from_iterable(words) if w not in self}
+        self.update((w, self.earlier[w]) for w in unknown if w in self.earlier)
+        parts = {w: word_parts(w) for w in unknown if w not in self.earlier}
+        self.add([part for part in {*chain.from_iterable(parts.values())} if part not in self])
+        self.update((w, b"".join(map(self.__getitem__, split))) for w, split in parts.items())
         end = array("i", [end_id]).tobytes()
         return [np.frombuffer(b"".join(map(self.__getitem__, text)) + end, np.int32) for text in words]
 
+    def add(self, words: list[str]) -> None:
+        """Encode new words in one call; the library says which word each id comes from."""
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
+        ids = array("i", found.ids).tobytes()
+        self.update((word, ids[a:b]) for word, a, b in zip(words, ends.tolist(), ends[1:].tolist()))
+
+
+def word_parts(word: str) -> tuple[str, ...]:
+    """A word as the vocabulary sees it: without capitals A-Z, and a plain word apart from the punctuation after it.
+
+    So the many forms of a frequent word are encoded once.
+    """
+    plain = word.rstrip(".,;:!?")
+    tail = word[len(plain) :]
+    if plain.isascii():
+        plain = plain.lower()
+    # A few letters turn into a letter and a mark, which the vocabulary joins to the punctuation after it.
+    if not plain.isalpha() or not plain.isascii() and not unicodedata.normalize("NFC", plain).lower().isalpha():
+        return (word,)
+    return (plain, tail) if tail else (plain,)
+
 
 @functools.lru_cache(maxsize=1)
 def word_ids(path: str) -> WordIds:

@@ -147,12 +147,19 @@ def test_rows_of_numbers_are_no_template(spark):
     assert [r.text for r in rows] == [*texts[:-1], ""]
 
 
-def test_short_lines_recur_in_many_documents_only(spark):
+def test_short_lines_recur_in_blocks_of_many_documents_only(spark):
     notice = "本网站所有内容均受版权保护，" * 3
     often, seldom = lines.SHORT_DOCUMENTS, lines.SHORT_DOCUMENTS - 1
-    texts = [f"All rights reserved.\n}}\n\n{'Read more' if i < seldom else 'Other'}" for i in range(often)]
+    footer = "\nAll rights reserved.\n\nContact us at the address given below.\nImprint"
+    texts = [f"own{chr(97 + i)}\n}}\n{'Read more' if i < seldom else 'Other'}{footer}" for i in range(often)]
     rows = lines.drop_recurring_lines(documents(spark, [*texts, notice, f"own\n{notice}"])).orderBy("original.doc_id").collect()
-    assert [r.text for r in rows] == [texts[0], *(t.split("\n", 1)[1] for t in texts[1:]), notice, "own"]
+    assert [r.text for r in rows] == [texts[0], *(t.removesuffix(footer) + "\n" for t in texts[1:]), notice, "own"]
+
+
+def test_short_lines_of_source_code_stay(spark):
+    # Made-up source files with the same short lines and no longer line in common.
+    texts = [f"if ready{chr(97 + i)}:\n    return\nelse:\n    call_number{chr(97 + i)}(argument)\n    return" for i in range(20)]
+    assert [r.n_dropped for r in lines.drop_recurring_lines(documents(spark, texts)).collect()] == [0] * 20
 
 
 def test_edited_copies_of_lines_recur(spark):

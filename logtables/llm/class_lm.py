@@ -1,21 +1,24 @@
 """A class-based n-gram language model over word classes found by exchange clustering.
 
-Words are counted over all training texts. The most frequent words, and shapes
-that stand for all others, are sorted into classes by moving one at a time to
-the class that raises the likelihood of the class bigrams most (Brown
-clustering by exchange). A text's probability is the product of class
-transitions and of each word's share of its class.
+Words are counted over all training texts. The very frequent ones are sorted
+into classes by moving one at a time to the class that raises the likelihood of
+the class bigrams most (Brown clustering by exchange). From these seeds, every
+word that occurs at least ``MIN_COUNT`` times gets a class: Spark counts which
+classes each word follows, and all words move at once, in rounds, to the class
+whose words follow the same ones; no round lowers the likelihood. Only rarer
+words fall into classes by their shape. A text's probability is the product of
+class transitions and of each word's share of its class.
 
 The most frequent words, at most ``FREQUENT``, go to every task. Any other word
 has less than one in ``FREQUENT`` of all tokens, so looking the others up by a
-join meets no hot key.
+join meets no hot key; as the word before another, it counts by its shape.
 """
 
 from __future__ import annotations
 
 import functools
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,16 +30,25 @@ from pyspark.sql import functions as F
 from logtables.llm.corpus import corpus_table, fold, written
 
 FREQUENT = 150_000
-CLUSTERED = 600
-CLASSES = 48
+#: Words sorted one at a time, from which the classes of all others start.
+SEEDS = 600
+CLASSES = 64
+#: Words that occur less often have too few contexts for a class of their own choice.
+MIN_COUNT = 10
+#: Rounds in which all words move at once.
+ROUNDS = 4
 #: Added to each rare word's count within its shape, and to each class transition.
 WORD_PRIOR = 0.3
 MOVE_PRIOR = 0.5
 #: The end of a text, which no word can equal.
 END = b"\n"
 SHAPES = 64
+#: All classes: learned ones, then one for each shape of rare words.
+GROUPS = CLASSES + SHAPES
 #: Distinct words that a counting task holds before it passes them on.
 HELD_WORDS = 400_000
+#: Counts of frequent words looked through at a time before they are sent.
+SENT_COUNTS = 1 << 22
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -53,10 +65,9 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: Counter[bytes] = Counter()
 
     def passed_on() -> pa.RecordBatch:
-        words = [*held]
         return pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.binary()), pa.array([shape(w) for w in words], pa.int32()), pa.array(held.values(), pa.int64())],
-            ["word", "shape", "n"],
+            [pa.array([*held], pa.binary()), pa.array(held.values(), pa.int64())],
+            ["word", "n"],
         )
 
     for batch in batches:
@@ -69,8 +80,8 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, shape, n) over all texts (one column); every distinct word is counted."""
-    return texts.mapInArrow(count_words, "word binary, shape int, n bigint").groupBy("word", "shape").agg(F.sum("n").alias("n"))
+    """(word, n) over all texts (one column); every distinct word is counted."""
+    return texts.mapInArrow(count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def symbol_pairs(texts: DataFrame, symbols: dict[bytes, int], size: int) -> np.ndarray:
@@ -78,7 +89,7 @@ def symbol_pairs(texts: DataFrame, symbols: dict[bytes, int], size: int) -> np.n
     known = texts.sparkSession.sparkContext.broadcast(symbols)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, find = np.zeros(size * size, np.int64), SymbolFinder(known.value)
+        counts, find = np.zeros(size * size, np.int64), SymbolFinder(known.value, len(known.value))
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 found = np.fromiter(map(find.__getitem__, [END, *tokens(text)]), np.int64)
@@ -94,14 +105,14 @@ def symbol_pairs(texts: DataFrame, symbols: dict[bytes, int], size: int) -> np.n
 
 
 class SymbolFinder(dict):
-    """Symbol numbers of words: their own for clustered words, their shape's for all others."""
+    """Numbers of words: their own where given, their shape's, counted from ``first_shape``, for all others."""
 
-    def __init__(self, symbols: dict[bytes, int], limit: int = 300_000) -> None:
+    def __init__(self, symbols: dict[bytes, int], first_shape: int, limit: int = 300_000) -> None:
         super().__init__(symbols)
-        self.symbols, self.limit = symbols, limit
+        self.symbols, self.first_shape, self.limit = symbols, first_shape, limit
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = symbol = len(self.symbols) + shape(word)
+        self[word] = symbol = self.first_shape + shape(word)
         return symbol
 
     def trim(self) -> None:
@@ -157,59 +168,173 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.nda
     return of
 
 
+def word_contexts(texts: DataFrame, frequent: list[bytes], classes: dict[bytes, int], rare: bool = True) -> DataFrame:
+    """(word, n, contexts): how often each word occurs, and after which classes; without ``rare``, frequent words only.
+
+    Tasks add up the frequent words over all their texts, so each sends at most one row for a word and class.
+    """
+    known = texts.sparkSession.sparkContext.broadcast((frequent, classes))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, classes = known.value
+        row_of, find = {word: i for i, word in enumerate(frequent)}, SymbolFinder(classes, CLASSES)
+        counts, held = np.zeros(len(frequent) * GROUPS, np.int32), Counter()
+
+        def passed_on(words: pa.Array, before: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([words, pa.array(before, pa.int32()), pa.array(n, pa.int64())], ["word", "before", "n"])
+
+        def rare_words() -> pa.RecordBatch:
+            return passed_on(pa.array([w for w, _ in held], pa.binary()), [b for _, b in held], [*held.values()])
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                words = tokens(text)
+                before = np.fromiter(map(find.__getitem__, [END, *words[:-1]]), np.int64, len(words))
+                rows = np.fromiter((row_of.get(w, -1) for w in words), np.int64, len(words))
+                np.add.at(counts, (rows * GROUPS + before)[rows >= 0], 1)
+                if rare:
+                    held.update((words[i], int(before[i])) for i in np.flatnonzero(rows < 0))
+            find.trim()
+            if len(held) > HELD_WORDS:
+                yield rare_words()
+                held.clear()
+        yield rare_words()
+        names = pa.array(frequent, pa.binary())
+        for start in range(0, len(counts), SENT_COUNTS):
+            at = start + np.flatnonzero(counts[start : start + SENT_COUNTS])
+            yield passed_on(names.take(pa.array(at // GROUPS)), at % GROUPS, counts[at])
+
+    rows = texts.mapInArrow(count, "word binary, before int, n bigint").repartition("word")
+    pairs = rows.groupBy("word", "before").agg(F.sum("n").alias("n"))
+    return pairs.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("before", "n")).alias("contexts"))
+
+
+def following(contexts: pa.ListArray) -> np.ndarray:
+    """One row of counts by the class before for each word."""
+    counts, flat = np.zeros((len(contexts), GROUPS)), contexts.flatten()
+    rows = np.repeat(np.arange(len(contexts)), np.diff(contexts.offsets.to_numpy()))
+    counts[rows, flat.field("before").to_numpy()] = flat.field("n").to_numpy()
+    return counts
+
+
+def nearest(counts: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class of the table (class before, class) that makes each word's contexts most likely."""
+    smooth = table[:, :CLASSES] + MOVE_PRIOR
+    return (counts @ np.log(smooth / smooth.sum(0))).argmax(1)
+
+
+def class_table(contexts: DataFrame, choose: Callable[[list[bytes], np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """How often each class follows each, with words in the classes chosen from (words, n, counts); -1: left out."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((GROUPS, GROUPS))
+        for batch in batches:
+            counts = following(batch.column("contexts"))
+            classes = choose(batch.column("word").to_pylist(), batch.column("n").to_numpy(), counts)
+            np.add.at(table.T, classes[classes >= 0], counts[classes >= 0])
+        pairs = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(table.flat[pairs].astype(np.int64))], ["pair", "n"])
+
+    summed = contexts.mapInArrow(add_up, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(GROUPS * GROUPS)
+    table[summed["pair"].to_numpy()] = summed["n"].to_numpy()
+    return table.reshape(GROUPS, GROUPS)
+
+
+def settled_table(contexts: DataFrame, seeds: dict[bytes, int]) -> np.ndarray:
+    """Class table after all words of ``MIN_COUNT`` and more have moved for ``ROUNDS`` rounds, starting from the seeds."""
+    common = contexts.where(F.col("n") >= MIN_COUNT)
+    table = class_table(common, lambda words, n, counts: np.array([seeds.get(w, -1) for w in words], np.int64))
+    for _ in range(ROUNDS):
+        table = class_table(common, lambda words, n, counts, table=table: nearest(counts, table))
+    return table
+
+
+def classed(words: list[bytes], n: np.ndarray, counts: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Classes of words: learned ones, and for words under ``MIN_COUNT`` those of their shapes."""
+    shapes = np.fromiter(map(shape, words), np.int64, len(words))
+    return np.where(n >= MIN_COUNT, nearest(counts, table), CLASSES + shapes)
+
+
+def word_classes(contexts: DataFrame, table: np.ndarray) -> DataFrame:
+    """(word, n, class) of all words."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, n = batch.column("word"), batch.column("n")
+            classes = classed(word.to_pylist(), n.to_numpy(), following(batch.column("contexts")), table)
+            yield pa.RecordBatch.from_arrays([word, n, pa.array(classes, pa.int32())], ["word", "n", "class"])
+
+    return contexts.mapInArrow(choose, "word binary, n bigint, class int")
+
+
 @dataclass
 class ClassModel:
-    """What scoring needs: frequent words with their counts, classes, and logarithms of the probabilities."""
+    """What scoring needs: frequent words with their counts, classes and shares, and logarithms of the probabilities."""
 
-    counts: dict[bytes, int]
-    symbols: dict[bytes, int]
+    rows: dict[bytes, int]
+    counts: np.ndarray
     classes: np.ndarray
+    shares: np.ndarray
+    before: dict[bytes, int]
     moves: np.ndarray
-    emits: np.ndarray
+    unseen: np.ndarray
     total: int
     distinct: int
 
 
-def train(texts: DataFrame, counts: DataFrame) -> ClassModel:
-    """Cluster words and estimate the model from all training texts and their word counts."""
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.select("word", "n").orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    frequent = dict(zip(map(bytes, top["word"].to_pylist()), top["n"].to_pylist()))
-    symbols = {word: i for i, word in enumerate([END, *(w for w in frequent if w != END)][:CLUSTERED])}
-    size = len(symbols) + SHAPES
-    pairs = symbol_pairs(texts, symbols, size)
-    classes = exchange_classes(pairs, CLASSES)
-    member = np.eye(CLASSES)[classes]
-    table = member.T @ pairs @ member + MOVE_PRIOR
-    moves = np.log10(table / table.sum(1, keepdims=True))
-    seen = pairs.sum(0)
-    emits = np.log10((seen + 1) / (member.T @ (seen + 1))[classes])
-    # A rare word's share of its shape: (count + prior) / (tokens + prior * (distinct words + 1)).
-    own = F.col("word").isin([*map(bytearray, symbols)]) if symbols else F.lit(False)
-    for at, n, words in counts.where(~own).groupBy("shape").agg(F.sum("n"), F.count(F.lit(1))).collect():
-        emits[len(symbols) + at] -= np.log10(n + WORD_PRIOR * (words + 1))
-    for at in set(range(SHAPES)) - {r[0] for r in counts.where(~own).select("shape").distinct().collect()}:
-        emits[len(symbols) + at] -= np.log10(WORD_PRIOR)
-    return ClassModel(frequent, symbols, classes, moves, emits, int(totals[0]), int(totals[1]))
+def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """The model of all training texts, and (word, n, class, share) of all their words."""
+    counts = word_counts(texts)
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    frequent = [*map(bytes, top["word"].to_pylist())]
+    symbols = {word: i for i, word in enumerate([END, *(w for w in frequent if w != END)][:SEEDS])}
+    classes = exchange_classes(symbol_pairs(texts, symbols, len(symbols) + SHAPES), CLASSES)
+    seeds = {word: int(classes[i]) for word, i in symbols.items()}
+    # The seeds' classes tell the contexts of frequent words apart, whose classes then tell those of all words apart.
+    contexts = written(word_contexts(texts, frequent, seeds, rare=False), "frequent-contexts")
+    found = word_classes(contexts.where(F.col("n") >= MIN_COUNT), settled_table(contexts, seeds)).toArrow()
+    before = dict(zip(map(bytes, found["word"].to_pylist()), found["class"].to_pylist()))
+    contexts = written(word_contexts(texts, frequent, before), "word-contexts")
+    table = settled_table(contexts, before)
+    words = written(word_classes(contexts, table), "word-classes")
+    moves = class_table(contexts, lambda words, n, counts: classed(words, n, counts, table))
+    # A word's share of its class; rare words leave room for words never seen.
+    sizes = {r[0]: r[1:] for r in words.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect()}
+    prior = np.where(np.arange(GROUPS) < CLASSES, 0, WORD_PRIOR)
+    tokens_in, words_in = (np.array([sizes.get(c, (0, 0))[i] for c in range(GROUPS)], float) for i in (0, 1))
+    moves += MOVE_PRIOR * ((prior > 0) | (words_in > 0))
+    moves = np.log10(np.maximum(moves / moves.sum(1, keepdims=True), np.finfo(float).tiny))
+    whole = np.log10(np.maximum(tokens_in + prior * (words_in + 1), WORD_PRIOR))
+    scale = texts.sparkSession.createDataFrame([(c, float(prior[c]), float(whole[c])) for c in range(GROUPS)], "class int, prior double, whole double")
+    words = words.join(F.broadcast(scale), "class").select("word", "n", "class", (F.log10(F.col("n") + F.col("prior")) - F.col("whole")).alias("share"))
+    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    rows = {bytes(word): i for i, word in enumerate(top["word"].to_pylist())}
+    model = ClassModel(
+        rows, *(top[c].to_numpy() for c in ("n", "class", "share")), before, moves, np.log10(WORD_PRIOR) - whole,
+        int(tokens_in.sum()), int(words_in.sum()),
+    )
+    return model, words
 
 
 class Scorer:
     def __init__(self, model: ClassModel) -> None:
         self.model = model
-        self.find = SymbolFinder(model.symbols)
-        self.first_shape = len(model.symbols)
+        self.before = SymbolFinder(model.before, CLASSES)
 
-    def score(self, text: str | None) -> tuple[int, int, float, float, list[bytes]]:
-        """Tokens, known tokens, both scores without the rare words' counts, and the rare words."""
+    def score(self, text: str | None) -> tuple[int, int, float, float, list[dict]]:
+        """Tokens, known tokens and both scores, with all words that are not frequent taken as unseen, and those words."""
         model, words = self.model, tokens(text)
-        found = np.fromiter(map(self.find.__getitem__, words), np.int64, len(words))
-        counts = np.fromiter((model.counts.get(w, 0) for w in words), np.float64, len(words))
-        classes = model.classes[np.append(model.symbols.get(END, 0), found)]
-        base = np.log10(counts + 1).sum() - len(words) * np.log10(model.total + model.distinct + 1)
-        score = model.moves[classes[:-1], classes[1:]].sum() + model.emits[found].sum()
-        score += np.log10(counts[(found >= self.first_shape) & (counts > 0)] + WORD_PRIOR).sum()
-        self.find.trim()
-        return len(words), int((counts > 0).sum()), float(base), float(score), [words[i] for i in np.flatnonzero(counts == 0)]
+        before = np.fromiter(map(self.before.__getitem__, [END, *words[:-1]]), np.int64, len(words))
+        rows = np.fromiter((model.rows.get(w, -1) for w in words), np.int64, len(words))
+        known, other = rows >= 0, np.flatnonzero(rows < 0)
+        base = np.log10(model.counts[rows[known]] + 1).sum() - len(words) * np.log10(model.total + model.distinct + 1)
+        score = model.moves[before[known], model.classes[rows[known]]].sum() + model.shares[rows[known]].sum()
+        shapes = np.array([CLASSES + shape(words[i]) for i in other], np.int64)
+        unseen = model.moves[before[other], shapes] + model.unseen[shapes]
+        self.before.trim()
+        rare = [{"word": words[i], "before": b, "unseen": u} for i, b, u in zip(other, before[other].tolist(), unseen.tolist())]
+        return len(words), int(known.sum()), float(base), float(score + unseen.sum()), rare
 
 
 @functools.lru_cache(maxsize=1)
@@ -217,30 +342,33 @@ def scorer(model: Broadcast) -> Scorer:
     return Scorer(model.value)
 
 
-def score_texts(documents: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
+def score_texts(documents: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
     """Add n_tokens, n_known, train_tokens, base_score and score to (doc_id, held_out, text) rows.
 
-    Rare words are looked up in the full word counts; a word never seen has count zero.
+    Words that are not frequent are looked up among all words; one never seen has count zero.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    fields = "n_tokens bigint, n_known bigint, base double, score double, rare array<binary>"
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+    fields = "n_tokens bigint, n_known bigint, base double, score double, rare array<struct<word:binary,before:int,unseen:double>>"
+    kind = pa.struct([
+        ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
+        ("rare", pa.list_(pa.struct([("word", pa.binary()), ("before", pa.int32()), ("unseen", pa.float64())]))),
+    ])
 
     @F.arrow_udf(fields)
     def scored(texts: pa.Array) -> pa.Array:
-        rows = [scorer(shared).score(t) for t in texts.to_pylist()]
-        types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
-        columns = zip(*rows) if rows else [()] * len(types)
-        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [f.split()[0] for f in fields.split(", ")])
+        names = [field.name for field in kind]
+        return pa.array([dict(zip(names, scorer(shared).score(t))) for t in texts.to_pylist()], kind)
 
     parts = documents.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row"), scored("text").alias("s"))
     parts = written(parts.select("doc_id", "held_out", "row", "s.*"), "scored-texts")
-    rare = parts.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
+    moves = spark.createDataFrame([(b, c, float(m)) for (b, c), m in np.ndenumerate(model.moves)], "before int, class int, move double")
+    rare = parts.select("row", F.inline("rare")).join(words, "word").join(F.broadcast(moves), ["before", "class"])
     found = rare.groupBy("row").agg(
         F.count(F.lit(1)).alias("found"),
         F.sum(F.log10(F.col("n") + 1)).alias("base_found"),
-        F.sum(F.log10(F.col("n") + WORD_PRIOR)).alias("score_found"),
+        F.sum(F.col("move") + F.col("share") - F.col("unseen")).alias("score_found"),
     )
-    unseen = F.size("rare") - F.coalesce("found", F.lit(0))
     return parts.join(found, "row", "left").select(
         "doc_id",
         "held_out",
@@ -248,7 +376,7 @@ def score_texts(documents: DataFrame, model: ClassModel, counts: DataFrame) -> D
         (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("base_found", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("score_found", F.lit(0.0)) + unseen * float(np.log10(WORD_PRIOR))).alias("score"),
+        (F.col("score") + F.coalesce("score_found", F.lit(0.0))).alias("score"),
     )
 
 
@@ -259,6 +387,4 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     unigram model) and score (the class model). Null and empty texts are one end.
     """
     documents = corpus_table(spark, tables_dir, "documents").select("doc_id", "text", (fold("doc_id", 7) == 2).alias("held_out"))
-    training = documents.where(~F.col("held_out")).select("text")
-    counts = written(word_counts(training), "word-counts")
-    return score_texts(documents, train(training, counts), counts)
+    return score_texts(documents, *train(documents.where(~F.col("held_out")).select("text")))

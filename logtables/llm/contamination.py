@@ -1,9 +1,10 @@
 """Finding test items inside training texts, edited copies included.
 
-All three-word runs of the test items are seeds. Wherever a text holds a seed,
-the passage around it is aligned with each of the seed's items word by word
-(Smith-Waterman), so replaced, added and missing words lower the score instead
-of hiding the copy. A run that many items share, as questions on one reading
+Seeds are three words of a test item in a row, or with one word left out between
+them. Wherever a text holds a seed, the passage around it is aligned with each of
+the seed's items word by word (Smith-Waterman), so replaced, added and missing
+words lower the score instead of hiding the copy, even if every third word differs.
+Items of one or two words are found as whole lines. A run that many items share, as questions on one reading
 passage do, brings them all up; they are first compared with the passage
 together, by the words in common. Items are searched for in blocks of a fixed
 size, each one small enough to be sent to every task.
@@ -32,6 +33,8 @@ SPAN = 64
 HITS = 1 << 20
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, 1, 1
+#: Places of a seed's three words. All seeds share one hash, so a word may be left out in the item, the text or both.
+SEED_PLACES = ((0, 1, 2), (0, 1, 3), (0, 2, 3))
 LEAKS = "array<struct<item_id:bigint,start_word:int,score:double>>"
 
 
@@ -46,9 +49,15 @@ def word_code(word: bytes) -> int:
     return xxhash.xxh64_intdigest(text[a:b]) | 1 if a < b else 0
 
 
-def seeds_of(codes: np.ndarray) -> np.ndarray:
-    """Hash of each run of three words."""
-    return (codes[:-2] * np.uint64(0x9E3779B97F4A7C15) + codes[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) + codes[2:]
+def seeds_of(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each seed of a text and the number of its first word."""
+    seeds, first = [], []
+    for places in SEED_PLACES:
+        count = max(0, len(codes) - places[-1])
+        a, b, c = (codes[i : i + count] for i in places)
+        seeds.append((a * np.uint64(0x9E3779B97F4A7C15) + b) * np.uint64(0xC2B2AE3D27D4EB4F) + c)
+        first.append(np.arange(count))
+    return np.concatenate(seeds), np.concatenate(first)
 
 
 def alignment(item: np.ndarray, passage: np.ndarray) -> float:
@@ -64,7 +73,7 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """One block of test items with their seeds; items of fewer than three words have none and are not searched for."""
+    """One block of test items with their seeds; items of one or two words have none and are looked up by line."""
 
     def __init__(self, items: list[tuple[int | None, str]]) -> None:
         self.words = WordTable(word_code, 1, np.uint64)
@@ -75,25 +84,39 @@ class ItemIndex:
         self.vocabulary, self.flat = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.items]), return_inverse=True)
         self.marked = np.zeros(len(self.vocabulary), bool)
         runs = [seeds_of(codes) for codes in self.items]
-        seeds = np.concatenate([np.zeros(0, np.uint64), *runs])
-        owners = np.repeat(np.arange(len(runs)), [len(run) for run in runs])
-        offsets = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(run)) for run in runs)])
+        seeds = np.concatenate([np.zeros(0, np.uint64), *(run for run, _ in runs)])
+        owners = np.repeat(np.arange(len(runs)), [len(run) for run, _ in runs])
+        offsets = np.concatenate([np.zeros(0, np.int64), *(first for _, first in runs)])
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.owners, self.offsets = seeds[order], owners[order], offsets[order]
         self.sieve = np.zeros(1 << 22, bool)
         self.sieve[self.seeds >> np.uint64(42)] = True
+        self.lines: dict[bytes, list[int]] = {}
+        for owner in np.flatnonzero((self.lengths == 1) | (self.lengths == 2)).tolist():
+            self.lines.setdefault(self.items[owner].tobytes(), []).append(owner)
 
     def codes(self, text: str | None) -> np.ndarray:
         rows = self.words.rows((text or "").encode().split())
         codes = self.words.values[rows, 0]
         return codes[codes != 0]
 
-    def copies(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def whole_lines(self, text: str) -> dict[int, tuple[float, int]]:
+        """Items of one or two words that are a line of the text, with the score of an exact copy and their first place."""
+        found: dict[int, tuple[float, int]] = {}
+        at = 0
+        for line in text.split("\n") if self.lines else []:
+            codes = self.codes(line)
+            for owner in self.lines.get(codes.tobytes(), []):
+                found.setdefault(owner, (1.0, at))
+            at += len(codes)
+        return found
+
+    def copies(self, seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items that share a seed with a text, and where their copies would start; distinct and in order."""
-        at = np.flatnonzero(self.sieve[runs >> np.uint64(42)])
-        first, last = np.searchsorted(self.seeds, runs[at]), np.searchsorted(self.seeds, runs[at], "right")
+        at = np.flatnonzero(self.sieve[seeds >> np.uint64(42)])
+        first, last = np.searchsorted(self.seeds, seeds[at]), np.searchsorted(self.seeds, seeds[at], "right")
         found = last > first
-        at, first, times = at[found], first[found], (last - first)[found]
+        at, first, times = places[at[found]], first[found], (last - first)[found]
         parts = []
         for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(times) // HITS)) + 1):
             count = times[part]
@@ -123,12 +146,15 @@ class ItemIndex:
 
     def leaks(self, text: str | None, min_score: float) -> list[dict]:
         """Items found in a whole text, each with its best passage."""
+        best = self.whole_lines(text or "")
         codes = self.codes(text)
-        if len(codes) < 3:
-            return []
-        owners, starts = self.copies(seeds_of(codes))
-        if not len(owners):
-            return []
+        owners, starts = self.copies(*seeds_of(codes))
+        if len(owners):
+            self.align(codes, owners, starts, min_score, best)
+        return [{"item_id": self.ids[o], "start_word": at, "score": score} for o, (score, at) in sorted(best.items())]
+
+    def align(self, codes: np.ndarray, owners: np.ndarray, starts: np.ndarray, min_score: float, best: dict[int, tuple[float, int]]) -> None:
+        """Note the best passage of each item whose alignment reaches the score."""
         lengths = self.lengths[owners]
         # Hits of one item whose copies would start close together belong to one passage.
         breaks = np.flatnonzero((np.diff(owners) != 0) | (np.diff(starts) > lengths[1:] // 2)) + 1
@@ -138,7 +164,6 @@ class ItemIndex:
         passages = np.arange(len(owners))
         if len(passages) > FEW_PASSAGES:
             passages = np.flatnonzero(self.likely(codes, owners, begin, end, min_score))
-        best: dict[int, tuple[float, int]] = {}
         for at in passages.tolist():
             owner = int(owners[at])
             item, passage = self.items[owner], codes[begin[at] : end[at]]
@@ -149,7 +174,6 @@ class ItemIndex:
             score = alignment(item, passage)
             if score >= min_score and score > best.get(owner, (0.0, 0))[0]:
                 best[owner] = score, max(0, int(starts[at]))
-        return [{"item_id": self.ids[o], "start_word": at, "score": score} for o, (score, at) in sorted(best.items())]
 
 
 @functools.lru_cache(maxsize=1)
@@ -158,7 +182,7 @@ def item_index(items: Broadcast) -> ItemIndex:
 
 
 def find_leaks(text: str | Column, items: Broadcast, min_score: float = MIN_SCORE) -> Column:
-    """Test items of one block that a whole text holds (null and short texts: none)."""
+    """Test items of one block that a whole text holds (null and empty texts: none)."""
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("start_word", pa.int32()), ("score", pa.float64())]))
 
     @F.arrow_udf(LEAKS)
@@ -198,12 +222,12 @@ def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (document, test item) pair in which the document holds the item or an edited copy of it.
 
     Returns doc_id, item_id, start_word (about where, counted in words) and score (1: an exact copy of the whole item).
+    Items with equal texts are searched for once and all reported; items without a word are never found.
     """
     documents = corpus_table(spark, tables_dir, "documents")
-    found = None
-    for items in item_blocks(corpus_table(spark, tables_dir, "benchmark")):
-        leaks = documents.select("doc_id", F.explode(find_leaks("text", items)).alias("leak")).select("doc_id", "leak.*")
-        found = leaks if found is None else found.unionAll(leaks)
-    if found is None:
-        return documents.select("doc_id", F.explode(F.array().cast(LEAKS)).alias("leak")).select("doc_id", "leak.*")
-    return found
+    items = corpus_table(spark, tables_dir, "benchmark").select("item_id", "text", F.xxhash64("text").alias("key"))
+    found = documents.select("doc_id", F.explode(F.array().cast(LEAKS)).alias("leak"))
+    for block in item_blocks(items.select(F.col("key").alias("item_id"), "text")):
+        found = found.unionAll(documents.select("doc_id", F.explode(find_leaks("text", block)).alias("leak")))
+    named = items.where(F.col("text").isNotNull()).select("key", "item_id").distinct()
+    return found.join(named, F.col("leak.item_id") == F.col("key")).select("doc_id", "item_id", "leak.start_word", "leak.score")

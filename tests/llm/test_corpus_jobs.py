@@ -227,6 +227,25 @@ def test_language_model(spark, scratch):
         assert math.isfinite(r.score) and r.score < 0
 
 
+def test_language_model_is_a_distribution_with_learned_classes(spark):
+    rng = random.Random(6)
+    # Two made-up kinds of words take turns, so that either kind predicts the other.
+    texts = [" ".join(f"{'ab'[i % 2]}{rng.randrange(400)}" for i in range(200)) for _ in range(80)] + ["once only"]
+    model, words = class_lm.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows = words.collect()
+    counts = Counter(w for t in texts for w in class_lm.tokens(t))
+    assert {bytes(r.word): r.n for r in rows} == counts
+    assert all((r["class"] < class_lm.CLASSES) == (r.n >= class_lm.MIN_COUNT) for r in rows)
+    kinds = {}
+    for r in rows:
+        if r.n >= class_lm.MIN_COUNT and r.word[:1] in b"ab":
+            kinds.setdefault(r["class"], Counter())[bytes(r.word[:1])] += 1
+    assert sum(max(c.values()) for c in kinds.values()) > 0.95 * sum(sum(c.values()) for c in kinds.values())
+    for moves in model.moves:
+        seen = sum(10 ** (moves[r["class"]] + r.share) for r in rows)
+        assert math.isclose(seen + (10 ** (moves + model.unseen))[class_lm.CLASSES :].sum(), 1, rel_tol=1e-6)
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, data_dir):
     scores = class_lm.document_scores(spark, f"{data_dir}/sf0.01").where("held_out")
     total = scores.agg(F.sum("score").alias("model"), F.sum("base_score").alias("base")).first()
@@ -278,10 +297,10 @@ def test_leaks_found_despite_edits(spark, scratch):
     ]
     tables = stored(documents(spark, texts), stored(benchmark, scratch, "benchmark"))
     found = contamination.leaked_items(spark, tables).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2)}
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (0, 50), (1, 1), (2, 2), (7, 22)]
     assert next(r.score for r in found if r.doc_id == 0) == 1
     clean = contamination.without_leaks(documents(spark, texts), benchmark)
-    assert {r.doc_id for r in clean.collect()} == {3, 4, 5, 6, 7}
+    assert {r.doc_id for r in clean.collect()} == {3, 4, 5, 6}
     assert contamination.without_leaks(documents(spark, texts), benchmark.limit(0)).count() == len(texts)
 
 
@@ -299,6 +318,35 @@ def test_passages_shared_by_many_items_are_found(spark):
     assert contamination.without_leaks(documents(spark, [text, around]), benchmark).count() == 1
 
 
+def test_leaks_equal_those_of_aligning_every_item_with_every_text():
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(3000)]
+    items = [[rng.choice(words) for _ in range(rng.randint(6, 40))] for _ in range(60)]
+    index = contamination.ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+    pairs = 0
+    for n, item in enumerate(items * 6):
+        # Copies made up for the test: every third word replaced, or words replaced, left out and added at random.
+        copy, rate = [], 0.06 * (n % 6)
+        for i, word in enumerate(item):
+            edit = rng.choice("ria") if rng.random() < rate else ""
+            copy += [rng.choice(words)] if edit == "r" or (n < 60 and i % 3 == 2) else [] if edit == "i" else [word]
+            copy += [rng.choice(words)] if edit == "a" else []
+        text = " ".join([*rng.choices(words, k=30), *copy, *rng.choices(words, k=30)])
+        codes = index.codes(text)
+        expected = {i for i, codes_of in enumerate(index.items) if contamination.alignment(codes_of, codes) >= 0.5}
+        assert {leak["item_id"] for leak in index.leaks(text, 0.5)} == expected
+        pairs += len(expected)
+    assert pairs > 250
+
+
+def test_items_of_one_or_two_words_are_found_as_whole_lines():
+    index = contamination.ItemIndex([(1, "Yes."), (2, "forty two"), (3, "?"), (4, None)])
+    assert index.leaks("the answer:\nForty two!\nyes", 0.5) == [
+        {"item_id": 1, "start_word": 4, "score": 1.0}, {"item_id": 2, "start_word": 2, "score": 1.0},
+    ]
+    assert index.leaks("yes, forty two of them\n?\n", 0.5) == index.leaks(None, 0.5) == []
+
+
 def test_alignment_against_the_textbook():
     rng = np.random.default_rng(1)
     for _ in range(50):

@@ -168,16 +168,21 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.nda
     return of
 
 
+def groups_before(frequent: list[bytes], classes: dict[bytes, int]) -> np.ndarray:
+    """What each frequent word, and after them each shape, counts as before another word."""
+    return np.array([*(classes.get(w, CLASSES + shape(w)) for w in frequent), *range(CLASSES, GROUPS)], np.int64)
+
+
 def word_contexts(texts: DataFrame, frequent: list[bytes], classes: dict[bytes, int], rare: bool = True) -> DataFrame:
     """(word, n, contexts): how often each word occurs, and after which classes; without ``rare``, frequent words only.
 
     Tasks add up the frequent words over all their texts, so each sends at most one row for a word and class.
     """
-    known = texts.sparkSession.sparkContext.broadcast((frequent, classes))
+    known = texts.sparkSession.sparkContext.broadcast((frequent, groups_before(frequent, classes)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, classes = known.value
-        row_of, find = {word: i for i, word in enumerate(frequent)}, SymbolFinder(classes, CLASSES)
+        frequent, groups = known.value
+        find = SymbolFinder({word: i for i, word in enumerate(frequent)}, len(frequent))
         counts, held = np.zeros(len(frequent) * GROUPS, np.int32), Counter()
 
         def passed_on(words: pa.Array, before: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -189,11 +194,11 @@ def word_contexts(texts: DataFrame, frequent: list[bytes], classes: dict[bytes,
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 words = tokens(text)
-                before = np.fromiter(map(find.__getitem__, [END, *words[:-1]]), np.int64, len(words))
-                rows = np.fromiter((row_of.get(w, -1) for w in words), np.int64, len(words))
-                np.add.at(counts, (rows * GROUPS + before)[rows >= 0], 1)
+                found = np.fromiter(map(find.__getitem__, [END, *words]), np.int64, len(words) + 1)
+                before, rows = groups[found[:-1]], found[1:]
+                np.add.at(counts, (rows * GROUPS + before)[rows < len(frequent)], 1)
                 if rare:
-                    held.update((words[i], int(before[i])) for i in np.flatnonzero(rows < 0))
+                    held.update((words[i], int(before[i])) for i in np.flatnonzero(rows >= len(frequent)))
             find.trim()
             if len(held) > HELD_WORDS:
                 yield rare_words()
@@ -276,7 +281,7 @@ class ClassModel:
     counts: np.ndarray
     classes: np.ndarray
     shares: np.ndarray
-    before: dict[bytes, int]
+    before: np.ndarray
     moves: np.ndarray
     unseen: np.ndarray
     total: int
@@ -311,7 +316,7 @@ def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     rows = {bytes(word): i for i, word in enumerate(top["word"].to_pylist())}
     model = ClassModel(
-        rows, *(top[c].to_numpy() for c in ("n", "class", "share")), before, moves, np.log10(WORD_PRIOR) - whole,
+        rows, *(top[c].to_numpy() for c in ("n", "class", "share")), groups_before([*rows], before), moves, np.log10(WORD_PRIOR) - whole,
         int(tokens_in.sum()), int(words_in.sum()),
     )
     return model, words
@@ -320,19 +325,20 @@ def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
 class Scorer:
     def __init__(self, model: ClassModel) -> None:
         self.model = model
-        self.before = SymbolFinder(model.before, CLASSES)
+        self.find = SymbolFinder(model.rows, len(model.rows))
 
     def score(self, text: str | None) -> tuple[int, int, float, float, list[dict]]:
         """Tokens, known tokens and both scores, with all words that are not frequent taken as unseen, and those words."""
         model, words = self.model, tokens(text)
-        before = np.fromiter(map(self.before.__getitem__, [END, *words[:-1]]), np.int64, len(words))
-        rows = np.fromiter((model.rows.get(w, -1) for w in words), np.int64, len(words))
-        known, other = rows >= 0, np.flatnonzero(rows < 0)
+        found = np.fromiter(map(self.find.__getitem__, [END, *words]), np.int64, len(words) + 1)
+        before, rows = model.before[found[:-1]], found[1:]
+        known = rows < len(model.rows)
+        other = np.flatnonzero(~known)
         base = np.log10(model.counts[rows[known]] + 1).sum() - len(words) * np.log10(model.total + model.distinct + 1)
         score = model.moves[before[known], model.classes[rows[known]]].sum() + model.shares[rows[known]].sum()
-        shapes = np.array([CLASSES + shape(words[i]) for i in other], np.int64)
+        shapes = CLASSES + rows[other] - len(model.rows)
         unseen = model.moves[before[other], shapes] + model.unseen[shapes]
-        self.before.trim()
+        self.find.trim()
         rare = [{"word": words[i], "before": b, "unseen": u} for i, b, u in zip(other, before[other].tolist(), unseen.tolist())]
         return len(words), int(known.sum()), float(base), float(score + unseen.sum()), rare
 

@@ -226,7 +226,7 @@ def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = corpus_table(spark, tables_dir, "documents")
     items = corpus_table(spark, tables_dir, "benchmark").select("item_id", "text", F.xxhash64("text").alias("key"))
-    found = documents.select("doc_id", F.explode(F.array().cast(LEAKS)).alias("leak"))
+    found = documents.where(F.lit(False)).select("doc_id", F.explode(F.array().cast(LEAKS)).alias("leak"))
     for block in item_blocks(items.select(F.col("key").alias("item_id"), "text")):
         found = found.unionAll(documents.select("doc_id", F.explode(find_leaks("text", block)).alias("leak")))
     named = items.where(F.col("text").isNotNull()).select("key", "item_id").distinct()

@@ -47,7 +47,7 @@ def rewrite_without(spark: SparkSession, path: str, touched: Iterable[str], unwa
     kept = rows.where(~F.coalesce(unwanted, F.lit(False))).select(*stored.names, file_name().alias("file"))
     # The table of file names is as long as the list of files; each file's rows go to one task and so into one new file.
     numbered = kept.join(numbers, "file").select(*stored.names, "number").repartition("number")
-    new = stage(numbered, path, ["number"])
+    new = stage(numbered, path, ["number"], checksums=True)
     none = stage(spark.createDataFrame([], stored).coalesce(1), path)
     written = {name.partition("=")[2]: name for name in names_in(spark, new) if name.startswith("number=")}
     empty = next(name for name in names_in(spark, none) if name.endswith(".parquet"))

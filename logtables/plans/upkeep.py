@@ -19,15 +19,11 @@ from logtables.session import prepare
 from logtables.sinks.files import spread_for_write
 from logtables.sinks.fs import copy_file, delete, full_path, names_in, read_note, replace_files, write_note
 from logtables.sinks.staged import stage
+from logtables.sources.tables import file_name
 
 log = logging.getLogger(__name__)
 
 
-def file_name() -> Column:
-    """The path of a row's file as readers take it; Spark gives it as a URL, in which a plus sign is one."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-
-
 def rewrite_without(spark: SparkSession, path: str, touched: Iterable[str], unwanted: Column, schema: T.StructType) -> None:
     """Replace each of the ``touched`` files by one that lacks the ``unwanted`` rows.
 

@@ -21,7 +21,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtables.llm.corpus import WordTable, corpus_table, small_batches, written
+from logtables.llm.corpus import corpus_table, small_batches, written
 
 #: Test items searched for in one pass.
 BLOCK_ITEMS = 20_000
@@ -33,20 +33,54 @@ SPAN = 64
 HITS = 1 << 20
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, 1, 1
+#: Code of every word that no test item holds; odd like all codes of words, and no likely hash.
+OTHER = 1
+#: Distinct words whose codes a Python worker keeps.
+CACHED_WORDS = 150_000
 #: Places of a seed's three words. All seeds share one hash, so a word may be left out in the item, the text or both.
 SEED_PLACES = ((0, 1, 2), (0, 1, 3), (0, 2, 3))
 LEAKS = "array<struct<item_id:bigint,start_word:int,score:double>>"
 
 
-def word_code(word: bytes) -> int:
-    """Hash of a word in lower case without the punctuation around it; 0 if nothing is left."""
-    text = word.decode().lower()
+def split_lower(text: str | None) -> list[bytes]:
+    """Words of a text in lower case."""
+    return (text or "").lower().encode().split()
+
+
+def bare(word: bytes) -> bytes:
+    """A word without the punctuation around it."""
+    if word.isalnum():
+        return word
+    text = word.decode()
     a, b = 0, len(text)
     while a < b and not text[a].isalnum():
         a += 1
     while b > a and not text[b - 1].isalnum():
         b -= 1
-    return xxhash.xxh64_intdigest(text[a:b]) | 1 if a < b else 0
+    return text[a:b].encode()
+
+
+class ItemWords(dict):
+    """Codes of words as texts have them: a hash if a test item holds the word, 0 for punctuation alone, else ``OTHER``.
+
+    Most distinct words of a corpus are in no item, so these are told apart by one look-up and never hashed.
+    """
+
+    def __init__(self, items: list[str]) -> None:
+        super().__init__()
+        held = {bare(word) for text in items for word in split_lower(text)}
+        self.codes = {word: xxhash.xxh64_intdigest(word) | 1 for word in held} | {b"": 0}
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = code = self.codes.get(bare(word), OTHER)
+        return code
+
+    def of(self, text: str | None) -> np.ndarray:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        words = split_lower(text)
+        codes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        return codes[codes != 0]
 
 
 def seeds_of(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +94,12 @@ def seeds_of(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(seeds), np.concatenate(first)
 
 
+def held_by(passage: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Which of the words a passage, of one word at least, holds."""
+    ordered = np.sort(passage)
+    return ordered[np.minimum(np.searchsorted(ordered, words), len(ordered) - 1)] == words
+
+
 def alignment(item: np.ndarray, passage: np.ndarray) -> float:
     """Best local alignment of an item's words in a passage: 1 for a whole exact copy, 0 for nothing in common."""
     slope = GAP * np.arange(len(passage) + 1)
@@ -76,7 +116,7 @@ class ItemIndex:
     """One block of test items with their seeds; items of one or two words have none and are looked up by line."""
 
     def __init__(self, items: list[tuple[int | None, str]]) -> None:
-        self.words = WordTable(word_code, 1, np.uint64)
+        self.codes = ItemWords([text for _, text in items if text]).of
         self.ids = [i for i, _ in items]
         self.items = [self.codes(text) for _, text in items]
         self.lengths = np.array([len(i) for i in self.items], np.int64)
@@ -95,11 +135,6 @@ class ItemIndex:
         for owner in np.flatnonzero((self.lengths == 1) | (self.lengths == 2)).tolist():
             self.lines.setdefault(self.items[owner].tobytes(), []).append(owner)
 
-    def codes(self, text: str | None) -> np.ndarray:
-        rows = self.words.rows((text or "").encode().split())
-        codes = self.words.values[rows, 0]
-        return codes[codes != 0]
-
     def whole_lines(self, text: str) -> dict[int, tuple[float, int]]:
         """Items of one or two words that are a line of the text, with the score of an exact copy and their first place."""
         found: dict[int, tuple[float, int]] = {}
@@ -169,7 +204,7 @@ class ItemIndex:
             item, passage = self.items[owner], codes[begin[at] : end[at]]
             if best.get(owner, (0.0, 0))[0] == 1:
                 continue
-            if np.isin(item, passage).mean() < min_score:
+            if held_by(passage, item).mean() < min_score:
                 continue  # too few words in common for any alignment to reach the score
             score = alignment(item, passage)
             if score >= min_score and score > best.get(owner, (0.0, 0))[0]:

@@ -347,6 +347,13 @@ def test_items_of_one_or_two_words_are_found_as_whole_lines():
     assert index.leaks("yes, forty two of them\n?\n", 0.5) == index.leaks(None, 0.5) == []
 
 
+def test_words_of_no_test_item_are_not_hashed():
+    index = contamination.ItemIndex([(1, "The Quick, brown fox: ΟΔΟΣ!")])
+    quick, brown, other = index.codes('"QUICK" -- (brown) ... elsewhere')
+    assert [quick, brown] == index.items[0][1:3].tolist() and other == contamination.OTHER
+    assert index.codes("ΟΔΟΣ, οδος")[0] == index.codes("οδος")[0] == index.items[0][4]
+
+
 def test_alignment_against_the_textbook():
     rng = np.random.default_rng(1)
     for _ in range(50):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import unicodedata
 import zlib
 from array import array
@@ -50,22 +51,36 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_end[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         if len(self) > CACHED_WORDS:  # words of the last round stay at hand, so frequent ones are not encoded again
             self.earlier = dict(self)
             self.clear()
         words = [split_words(t or "") for t in texts]
-        unknown = {w for w in chain.from_iterable(words) if w not in self}
+        unknown = [w for w in {*chain.from_iterable(words)} if w not in self]
         self.update((w, self.earlier[w]) for w in unknown if w in self.earlier)
         parts = {w: word_parts(w) for w in unknown if w not in self.earlier}
-        self.add([part for part in {*chain.from_iterable(parts.values())} if part not in self])
-        self.update((w, b"".join(map(self.__getitem__, split))) for w, split in parts.items())
+        self.add_pieces([part for part in {*chain.from_iterable(filter(None, parts.values()))} if part not in self])
+        self.add([w for w, split in parts.items() if not split])
+        self.update((w, b"".join(map(self.__getitem__, split))) for w, split in parts.items() if split)
         end = array("i", [end_id]).tobytes()
         return [np.frombuffer(b"".join(map(self.__getitem__, text)) + end, np.int32) for text in words]
 
+    def add_pieces(self, pieces: list[str]) -> None:
+        """Encode new words that the vocabulary does not split further, as one text: each ends with a token that ends a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, np.int32)
+        ends = 4 * (np.flatnonzero(self.is_end[ids]) + 1)
+        if len(ends) != len(pieces):
+            self.add(pieces)
+            return
+        raw, bounds = ids.tobytes(), [0, *ends.tolist()]
+        self.update((piece, raw[a:b]) for piece, a, b in zip(pieces, bounds, bounds[1:]))
+
     def add(self, words: list[str]) -> None:
-        """Encode new words in one call; the library says which word each id comes from."""
+        """Encode new words of any kind in one call; the library says which word each id comes from."""
         found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))
         ids = array("i", found.ids).tobytes()
@@ -75,15 +90,15 @@ class WordIds(dict):
 def word_parts(word: str) -> tuple[str, ...]:
     """A word as the vocabulary sees it: without capitals A-Z, and a plain word apart from the punctuation after it.
 
-    So the many forms of a frequent word are encoded once.
+    So the many forms of a frequent word are encoded once. Words that are not letters and then punctuation have no parts.
     """
-    plain = word.rstrip(".,;:!?")
+    plain = word.rstrip(string.punctuation)
     tail = word[len(plain) :]
     if plain.isascii():
         plain = plain.lower()
     # A few letters turn into a letter and a mark, which the vocabulary joins to the punctuation after it.
     if not plain.isalpha() or not plain.isascii() and not unicodedata.normalize("NFC", plain).lower().isalpha():
-        return (word,)
+        return ()
     return (plain, tail) if tail else (plain,)
 
 

@@ -68,6 +68,16 @@ def test_token_files_hold_all_ids_in_order(spark, scratch, tokenizer):
         start += len(ids)
 
 
+def test_new_words_are_encoded_together(tokenizer):
+    # Words made up for the test: single pieces, words of several pieces, and a control string.
+    texts = ["Haus%%% straße, don't (so) ab's' x<|im_end|> É! 12ab ΟΔΟΣ...", "", None, "plain"]
+    words, whole = token_files.WordIds(bpe.default_tokenizer()), []
+    words.add = lambda new: (whole.extend(new), token_files.WordIds.add(words, new))
+    found = words.encode(texts, 2)
+    assert [ids.tolist() for ids in found] == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    assert sorted(whole) == sorted(["don't", "(so)", "ab's'", "x<|im_end|>", "12ab"])
+
+
 def test_language_on_held_out_rows(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     found = language.document_languages(spark, tables).join(spark.read.parquet(f"{tables}/documents.parquet"), "doc_id")

@@ -198,7 +198,8 @@ def word_contexts(texts: DataFrame, frequent: list[bytes], classes: dict[bytes,
                 before, rows = groups[found[:-1]], found[1:]
                 np.add.at(counts, (rows * GROUPS + before)[rows < len(frequent)], 1)
                 if rare:
-                    held.update((words[i], int(before[i])) for i in np.flatnonzero(rows >= len(frequent)))
+                    other = np.flatnonzero(rows >= len(frequent))
+                    held.update(zip(map(words.__getitem__, other.tolist()), before[other].tolist()))
             find.trim()
             if len(held) > HELD_WORDS:
                 yield rare_words()
@@ -214,6 +215,11 @@ def word_contexts(texts: DataFrame, frequent: list[bytes], classes: dict[bytes,
     return pairs.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("before", "n")).alias("contexts"))
 
 
+def in_bulk(words: pa.Array) -> list[bytes]:
+    """The words of a column; converted together, which takes a fraction of the time of one by one."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 def following(contexts: pa.ListArray) -> np.ndarray:
     """One row of counts by the class before for each word."""
     counts, flat = np.zeros((len(contexts), GROUPS)), contexts.flatten()
@@ -235,7 +241,7 @@ def class_table(contexts: DataFrame, choose: Callable[[list[bytes], np.ndarray,
         table = np.zeros((GROUPS, GROUPS))
         for batch in batches:
             counts = following(batch.column("contexts"))
-            classes = choose(batch.column("word").to_pylist(), batch.column("n").to_numpy(), counts)
+            classes = choose(in_bulk(batch.column("word")), batch.column("n").to_numpy(), counts)
             np.add.at(table.T, classes[classes >= 0], counts[classes >= 0])
         pairs = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(table.flat[pairs].astype(np.int64))], ["pair", "n"])
@@ -267,7 +273,7 @@ def word_classes(contexts: DataFrame, table: np.ndarray) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             word, n = batch.column("word"), batch.column("n")
-            classes = classed(word.to_pylist(), n.to_numpy(), following(batch.column("contexts")), table)
+            classes = classed(in_bulk(word), n.to_numpy(), following(batch.column("contexts")), table)
             yield pa.RecordBatch.from_arrays([word, n, pa.array(classes, pa.int32())], ["word", "n", "class"])
 
     return contexts.mapInArrow(choose, "word binary, n bigint, class int")

@@ -110,7 +110,9 @@ def count_batches(records: DataFrame, out: str, trigger=None) -> DataFrame:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         seen = Observation()
-        observed = access_status(select_topics(batch, WEBLOG_TOPICS), keep=["timestamp"]).observe(
+        # Parsing takes most of the time and a batch may come as one file, so its records are dealt to all tasks first.
+        records = select_topics(batch, WEBLOG_TOPICS).select("timestamp", "value").hint("rebalance")
+        observed = access_status(records, keep=["timestamp"]).observe(
             seen,
             F.count(F.lit(1)).alias("records"),
             F.count(F.when(F.col("parsed"), 1)).alias("valid_rows"),
@@ -118,7 +120,7 @@ def count_batches(records: DataFrame, out: str, trigger=None) -> DataFrame:
         )
         hour = F.date_trunc("hour", "timestamp").alias("arrival_hour")
         rows = observed.where("parsed").select(*ACCESS_COLUMNS, hour, F.lit(batch_id).alias("batch"))
-        # No shuffle before the write: adaptive execution would drop the observation of a batch without valid rows.
+        # No shuffle after the observation: adaptive execution would drop it for a batch without valid rows.
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("arrival_hour", "batch").parquet(f"{out}/table")
         counts = [F.lit(seen.get[name]).cast("long").alias(name) for name in ("first", "records", "valid_rows")]

@@ -191,6 +191,20 @@ def test_count_batches_one_hour_per_batch(spark, scratch):
     assert len(folders) == 2
 
 
+def test_count_batches_parses_one_file_in_several_tasks(spark, scratch):
+    # Made-up log lines of 640 random hex digits each, which shuffle files hardly compress.
+    path = F.concat(*(F.sha2(F.concat("id", F.lit(f" {i}")), 256) for i in range(10)))
+    text = F.concat(F.lit('192.0.2.1 - - [30/Mar/2025:10:00:00 +0000] "GET /'), path, F.lit(' HTTP/1.1" 200 5'))
+    value = F.when(F.col("id") % 10 == 0, F.lit("junk")).otherwise(text).cast("binary")
+    for topic, n in (("weblog.edge", 8000), ("weblog.other", 3)):
+        envelope = [F.lit(None).cast("binary"), value, F.lit(topic), F.lit(0), F.col("id"), F.lit(BASE), F.lit(0)]
+        rows = spark.range(0, n, 1, 1).select(*(c.alias(name) for c, name in zip(envelope, ENVELOPE.fieldNames())))
+        rows.write.mode("append").parquet(f"{scratch}/bus")
+    got = streams.count_batches(replay_stream(spark, f"{scratch}/bus", max_files_per_trigger=1), f"{scratch}/out").collect()
+    assert [(r.records, r.valid_rows) for r in got] == [(8000, 7200)]
+    assert len([name for _, _, names in os.walk(f"{scratch}/out/table") for name in names if name.endswith(".parquet")]) > 1
+
+
 def test_device_sessions_merge_touching_covers(spark, scratch):
     base = 1743292800000
     times = [base, base + 1_800_000, base + 5_400_001, base + 7_200_001]

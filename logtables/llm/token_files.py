@@ -13,10 +13,10 @@ import string
 import unicodedata
 import zlib
 from array import array
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -59,15 +59,34 @@ class WordIds(dict):
         if len(self) > CACHED_WORDS:  # words of the last round stay at hand, so frequent ones are not encoded again
             self.earlier = dict(self)
             self.clear()
-        words = [split_words(t or "") for t in texts]
-        unknown = [w for w in {*chain.from_iterable(words)} if w not in self]
-        self.update((w, self.earlier[w]) for w in unknown if w in self.earlier)
-        parts = {w: word_parts(w) for w in unknown if w not in self.earlier}
-        self.add_pieces([part for part in {*chain.from_iterable(filter(None, parts.values()))} if part not in self])
-        self.add([w for w, split in parts.items() if not split])
-        self.update((w, b"".join(map(self.__getitem__, split))) for w, split in parts.items() if split)
-        end = array("i", [end_id]).tobytes()
-        return [np.frombuffer(b"".join(map(self.__getitem__, text)) + end, np.int32) for text in words]
+        lists = word_lists(texts)
+        words = lists.flatten().dictionary_encode()
+        # Ids are looked up once for each distinct part, joined for each distinct word and then copied to where the words stand.
+        parts, whole = word_parts(words.dictionary)
+        parts = parts.dictionary_encode()
+        ids = self.part_ids(parts, whole).take(parts.indices)
+        ids = pa.ListArray.from_arrays(ids.offsets[::2], ids.values).take(words.indices)
+        ends = ids.offsets.to_numpy()[lists.offsets.to_numpy()[1:]]
+        bounds = ends + np.arange(1, len(ends) + 1)
+        return np.split(np.insert(ids.values.to_numpy(), ends, end_id), bounds)[:-1]
+
+    def part_ids(self, parts: pa.DictionaryArray, whole: np.ndarray) -> pa.ListArray:
+        """Ids of each distinct part; ``whole`` tells which parts are words that have no parts themselves."""
+        names = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = [*map(self.get, names)]
+        unknown = [i for i, ids in enumerate(found) if ids is None]
+        if unknown:
+            self.update((names[i], self.earlier[names[i]]) for i in unknown if names[i] in self.earlier)
+            alone = np.ones(len(names), bool)
+            alone[parts.indices.to_numpy()[~whole]] = False
+            new = [i for i in unknown if names[i] and names[i] not in self]
+            self.add_pieces([names[i] for i in new if not alone[i]])
+            self.add([names[i] for i in new if alone[i]])
+            self[""] = b""
+            for i in unknown:
+                found[i] = self[names[i]]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32) // 4
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
     def add_pieces(self, pieces: list[str]) -> None:
         """Encode new words that the vocabulary does not split further, as one text: each ends with a token that ends a word."""
@@ -87,19 +106,32 @@ class WordIds(dict):
         self.update((word, ids[a:b]) for word, a, b in zip(words, ends.tolist(), ends[1:].tolist()))
 
 
-def word_parts(word: str) -> tuple[str, ...]:
-    """A word as the vocabulary sees it: without capitals A-Z, and a plain word apart from the punctuation after it.
+def word_lists(texts: list[str | None]) -> pa.ListArray:
+    """The words of each text (null: none); an empty word may stand at either end."""
+    column = pa.array([text or "" for text in texts], pa.string())
+    if pc.any(pc.match_substring_regex(column, "[\x1c-\x1f]")).as_py():
+        return pa.array([split_words(text or "") for text in texts], pa.list_(pa.string()))
+    return pc.utf8_split_whitespace(column)
 
-    So the many forms of a frequent word are encoded once. Words that are not letters and then punctuation have no parts.
+
+def word_parts(words: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """Two parts of each word as the vocabulary sees it: a plain word without capitals A-Z, and the punctuation after it.
+
+    So the many forms of a frequent word are encoded once. A word that is not letters and then punctuation
+    stays whole, with an empty second part. Also tells for each part whether it belongs to such a word.
     """
-    plain = word.rstrip(string.punctuation)
-    tail = word[len(plain) :]
-    if plain.isascii():
-        plain = plain.lower()
+    plain = pc.ascii_rtrim(words, characters=string.punctuation)
+    ascii_only = pc.string_is_ascii(plain)
+    letters = pc.ascii_is_alpha(plain).to_numpy(zero_copy_only=False).copy()
+    others = np.flatnonzero(~ascii_only.to_numpy(zero_copy_only=False))
     # A few letters turn into a letter and a mark, which the vocabulary joins to the punctuation after it.
-    if not plain.isalpha() or not plain.isascii() and not unicodedata.normalize("NFC", plain).lower().isalpha():
-        return ()
-    return (plain, tail) if tail else (plain,)
+    letters[others] = [w.isalpha() and unicodedata.normalize("NFC", w).lower().isalpha() for w in plain.take(pa.array(others)).to_numpy(zero_copy_only=False)]
+    starts = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    bounds = np.repeat(starts, 2)[:-1]
+    bounds[1::2] = np.where(letters, starts[:-1] + pc.binary_length(plain).to_numpy(), starts[1:])
+    parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), words.buffers()[2])
+    lower = np.repeat(letters & ascii_only.to_numpy(zero_copy_only=False), 2)
+    return pc.if_else(pa.array(lower), pc.ascii_lower(parts), parts), np.repeat(~letters, 2)
 
 
 @functools.lru_cache(maxsize=1)

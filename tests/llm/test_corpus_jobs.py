@@ -78,6 +78,14 @@ def test_new_words_are_encoded_together(tokenizer):
     assert sorted(whole) == sorted(["don't", "(so)", "ab's'", "x<|im_end|>", "12ab"])
 
 
+def test_forms_of_a_word_share_their_ids(tokenizer):
+    texts = ["Haus haus, HAUS.", "x\x1cy Z\u0308. T\u0308, haus"]  # made up, with a control character inside a word
+    words = token_files.WordIds(bpe.default_tokenizer())
+    assert [ids.tolist() for ids in words.encode(texts[:1], 2)] == [[*tokenizer.encode(texts[0], add_special_tokens=False).ids, 2]]
+    assert {*words} == {"", "haus", ",", "."}
+    assert [ids.tolist() for ids in words.encode(texts, 2)] == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_language_on_held_out_rows(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     found = language.document_languages(spark, tables).join(spark.read.parquet(f"{tables}/documents.parquet"), "doc_id")

@@ -17,12 +17,12 @@ join meets no hot key; as the word before another, it counts by its shape.
 from __future__ import annotations
 
 import functools
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +45,10 @@ END = b"\n"
 SHAPES = 64
 #: All classes: learned ones, then one for each shape of rare words.
 GROUPS = CLASSES + SHAPES
-#: Distinct words that a counting task holds before it passes them on.
-HELD_WORDS = 400_000
+#: Counts of words that a task holds before it adds them up and passes them on.
+HELD_WORDS = 1_000_000
+#: Bytes of texts that a task looks through together.
+HELD_BYTES = 4 << 20
 #: Counts of frequent words looked through at a time before they are sent.
 SENT_COUNTS = 1 << 22
 
@@ -61,22 +63,59 @@ def shape(word: bytes) -> int:
     return (word[-1] * 7 + (word[-2] if len(word) > 1 else 0) * 3 + min(len(word), 12) // 4) % SHAPES
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: Counter[bytes] = Counter()
+def shapes(words: pa.Array) -> np.ndarray:
+    """The ``shape`` of each word of a column without empty words."""
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    data, sizes = np.frombuffer(words.buffers()[2], np.uint8).astype(np.int64), np.diff(ends)
+    return (data[ends[1:] - 1] * 7 + np.where(sizes > 1, data[ends[1:] - 2], 0) * 3 + np.minimum(sizes, 12) // 4) % SHAPES
+
 
-    def passed_on() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([*held], pa.binary()), pa.array(held.values(), pa.int64())],
-            ["word", "n"],
-        )
+def coded(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Distinct words of some texts, END first, and the numbers of all ``tokens`` in a row, with an END before them.
 
+    So each text's first word follows an END, be it that of the text before.
+    """
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    found = lists.flatten().dictionary_encode()
+    words = pa.concat_arrays([pa.array([END], pa.binary()), found.dictionary.cast(pa.binary())])
+    numbers = np.insert(found.indices.to_numpy() + 1, lists.offsets.to_numpy(), 0)
+    # White space at either end of a text leaves an empty word there.
+    if (empty := pc.index(words, b"").as_py()) >= 0:
+        numbers = numbers[numbers != empty]
+        numbers -= numbers > empty
+        words = pa.concat_arrays([words[:empty], words[empty + 1 :]])
+    return words, numbers
+
+
+def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The texts of several batches at a time, so that words which they share are looked up once."""
+    held, size = [], 0
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            held.update(tokens(text))
-        if len(held) > HELD_WORDS:
-            yield passed_on()
-            held.clear()
-    yield passed_on()
+        held.append(batch.column(0))
+        size += held[-1].nbytes
+        if size >= HELD_BYTES:
+            yield pa.concat_arrays(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_arrays(held)
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+
+    def passed_on() -> list[pa.RecordBatch]:
+        summed = pa.Table.from_batches(held).group_by("word", use_threads=False).aggregate([("n", "sum")])
+        return summed.select(["word", "n_sum"]).rename_columns(["word", "n"]).to_batches()
+
+    for texts in together(batches):
+        words, numbers = coded(texts)
+        held.append(pa.RecordBatch.from_arrays([words, pa.array(np.bincount(numbers[1:], minlength=len(words)))], ["word", "n"]))
+        size += len(words)
+        if size > HELD_WORDS:
+            yield from passed_on()
+            held, size = [], 0
+    if held:
+        yield from passed_on()
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -84,17 +123,22 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def symbol_pairs(texts: DataFrame, symbols: dict[bytes, int], size: int) -> np.ndarray:
+def symbols_of(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """Numbers of words: their place among the known ones, and for all others their shape's, counted from there on."""
+    found = pc.fill_null(pc.index_in(words, value_set=known), -1).to_numpy()
+    return np.where(found < 0, len(known) + shapes(words), found)
+
+
+def symbol_pairs(texts: DataFrame, symbols: list[bytes], size: int) -> np.ndarray:
     """How often each symbol follows another over all texts; the end of a text stands before its first word."""
-    known = texts.sparkSession.sparkContext.broadcast(symbols)
+    known = pa.array(symbols, pa.binary())
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, find = np.zeros(size * size, np.int64), SymbolFinder(known.value, len(known.value))
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found = np.fromiter(map(find.__getitem__, [END, *tokens(text)]), np.int64)
-                np.add.at(counts, found[:-1] * size + found[1:], 1)
-            find.trim()
+        counts = np.zeros(size * size, np.int64)
+        for part in together(batches):
+            words, numbers = coded(part)
+            found = symbols_of(words, known)[numbers]
+            counts += np.bincount(found[:-1] * size + found[1:], minlength=size * size)
         pairs = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(counts[pairs])], ["pair", "n"])
 
@@ -104,23 +148,6 @@ def symbol_pairs(texts: DataFrame, symbols: dict[bytes, int], size: int) -> np.n
     return counts.reshape(size, size)
 
 
-class SymbolFinder(dict):
-    """Numbers of words: their own where given, their shape's, counted from ``first_shape``, for all others."""
-
-    def __init__(self, symbols: dict[bytes, int], first_shape: int, limit: int = 300_000) -> None:
-        super().__init__(symbols)
-        self.symbols, self.first_shape, self.limit = symbols, first_shape, limit
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = symbol = self.first_shape + shape(word)
-        return symbol
-
-    def trim(self) -> None:
-        if len(self) > self.limit:
-            self.clear()
-            self.update(self.symbols)
-
-
 def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.ndarray:
     """Class of each symbol, by moving symbols between classes while the class bigrams become more likely."""
 
@@ -182,30 +209,20 @@ def word_contexts(texts: DataFrame, frequent: list[bytes], classes: dict[bytes,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, groups = known.value
-        find = SymbolFinder({word: i for i, word in enumerate(frequent)}, len(frequent))
-        counts, held = np.zeros(len(frequent) * GROUPS, np.int32), Counter()
+        names, counts = pa.array(frequent, pa.binary()), np.zeros(len(frequent) * GROUPS, np.int32)
 
         def passed_on(words: pa.Array, before: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([words, pa.array(before, pa.int32()), pa.array(n, pa.int64())], ["word", "before", "n"])
 
-        def rare_words() -> pa.RecordBatch:
-            return passed_on(pa.array([w for w, _ in held], pa.binary()), [b for _, b in held], [*held.values()])
-
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                words = tokens(text)
-                found = np.fromiter(map(find.__getitem__, [END, *words]), np.int64, len(words) + 1)
-                before, rows = groups[found[:-1]], found[1:]
-                np.add.at(counts, (rows * GROUPS + before)[rows < len(frequent)], 1)
-                if rare:
-                    other = np.flatnonzero(rows >= len(frequent))
-                    held.update(zip(map(words.__getitem__, other.tolist()), before[other].tolist()))
-            find.trim()
-            if len(held) > HELD_WORDS:
-                yield rare_words()
-                held.clear()
-        yield rare_words()
-        names = pa.array(frequent, pa.binary())
+        for part in together(batches):
+            words, numbers = coded(part)
+            found = symbols_of(words, names)[numbers]
+            before, rows = groups[found[:-1]], found[1:]
+            common = rows < len(frequent)
+            np.add.at(counts, (rows * GROUPS + before)[common], 1)
+            if rare:
+                pairs, n = np.unique((numbers[1:] * GROUPS + before)[~common], return_counts=True)
+                yield passed_on(words.take(pa.array(pairs // GROUPS)), pairs % GROUPS, n)
         for start in range(0, len(counts), SENT_COUNTS):
             at = start + np.flatnonzero(counts[start : start + SENT_COUNTS])
             yield passed_on(names.take(pa.array(at // GROUPS)), at % GROUPS, counts[at])
@@ -234,14 +251,14 @@ def nearest(counts: np.ndarray, table: np.ndarray) -> np.ndarray:
     return (counts @ np.log(smooth / smooth.sum(0))).argmax(1)
 
 
-def class_table(contexts: DataFrame, choose: Callable[[list[bytes], np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+def class_table(contexts: DataFrame, choose: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """How often each class follows each, with words in the classes chosen from (words, n, counts); -1: left out."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((GROUPS, GROUPS))
         for batch in batches:
             counts = following(batch.column("contexts"))
-            classes = choose(in_bulk(batch.column("word")), batch.column("n").to_numpy(), counts)
+            classes = choose(batch.column("word"), batch.column("n").to_numpy(), counts)
             np.add.at(table.T, classes[classes >= 0], counts[classes >= 0])
         pairs = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int32)), pa.array(table.flat[pairs].astype(np.int64))], ["pair", "n"])
@@ -255,16 +272,15 @@ def class_table(contexts: DataFrame, choose: Callable[[list[bytes], np.ndarray,
 def settled_table(contexts: DataFrame, seeds: dict[bytes, int]) -> np.ndarray:
     """Class table after all words of ``MIN_COUNT`` and more have moved for ``ROUNDS`` rounds, starting from the seeds."""
     common = contexts.where(F.col("n") >= MIN_COUNT)
-    table = class_table(common, lambda words, n, counts: np.array([seeds.get(w, -1) for w in words], np.int64))
+    table = class_table(common, lambda words, n, counts: np.array([seeds.get(w, -1) for w in in_bulk(words)], np.int64))
     for _ in range(ROUNDS):
         table = class_table(common, lambda words, n, counts, table=table: nearest(counts, table))
     return table
 
 
-def classed(words: list[bytes], n: np.ndarray, counts: np.ndarray, table: np.ndarray) -> np.ndarray:
+def classed(words: pa.Array, n: np.ndarray, counts: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Classes of words: learned ones, and for words under ``MIN_COUNT`` those of their shapes."""
-    shapes = np.fromiter(map(shape, words), np.int64, len(words))
-    return np.where(n >= MIN_COUNT, nearest(counts, table), CLASSES + shapes)
+    return np.where(n >= MIN_COUNT, nearest(counts, table), CLASSES + shapes(words))
 
 
 def word_classes(contexts: DataFrame, table: np.ndarray) -> DataFrame:
@@ -273,7 +289,7 @@ def word_classes(contexts: DataFrame, table: np.ndarray) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             word, n = batch.column("word"), batch.column("n")
-            classes = classed(in_bulk(word), n.to_numpy(), following(batch.column("contexts")), table)
+            classes = classed(word, n.to_numpy(), following(batch.column("contexts")), table)
             yield pa.RecordBatch.from_arrays([word, n, pa.array(classes, pa.int32())], ["word", "n", "class"])
 
     return contexts.mapInArrow(choose, "word binary, n bigint, class int")
@@ -283,7 +299,7 @@ def word_classes(contexts: DataFrame, table: np.ndarray) -> DataFrame:
 class ClassModel:
     """What scoring needs: frequent words with their counts, classes and shares, and logarithms of the probabilities."""
 
-    rows: dict[bytes, int]
+    rows: list[bytes]
     counts: np.ndarray
     classes: np.ndarray
     shares: np.ndarray
@@ -300,7 +316,7 @@ def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     frequent = [*map(bytes, top["word"].to_pylist())]
     symbols = {word: i for i, word in enumerate([END, *(w for w in frequent if w != END)][:SEEDS])}
-    classes = exchange_classes(symbol_pairs(texts, symbols, len(symbols) + SHAPES), CLASSES)
+    classes = exchange_classes(symbol_pairs(texts, [*symbols], len(symbols) + SHAPES), CLASSES)
     seeds = {word: int(classes[i]) for word, i in symbols.items()}
     # The seeds' classes tell the contexts of frequent words apart, whose classes then tell those of all words apart.
     contexts = written(word_contexts(texts, frequent, seeds, rare=False), "frequent-contexts")
@@ -320,9 +336,9 @@ def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     scale = texts.sparkSession.createDataFrame([(c, float(prior[c]), float(whole[c])) for c in range(GROUPS)], "class int, prior double, whole double")
     words = words.join(F.broadcast(scale), "class").select("word", "n", "class", (F.log10(F.col("n") + F.col("prior")) - F.col("whole")).alias("share"))
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    rows = {bytes(word): i for i, word in enumerate(top["word"].to_pylist())}
+    rows = [*map(bytes, top["word"].to_pylist())]
     model = ClassModel(
-        rows, *(top[c].to_numpy() for c in ("n", "class", "share")), groups_before([*rows], before), moves, np.log10(WORD_PRIOR) - whole,
+        rows, *(top[c].to_numpy() for c in ("n", "class", "share")), groups_before(rows, before), moves, np.log10(WORD_PRIOR) - whole,
         int(tokens_in.sum()), int(words_in.sum()),
     )
     return model, words
@@ -331,22 +347,28 @@ def train(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
 class Scorer:
     def __init__(self, model: ClassModel) -> None:
         self.model = model
-        self.find = SymbolFinder(model.rows, len(model.rows))
+        self.known = pa.array(model.rows, pa.binary())
 
-    def score(self, text: str | None) -> tuple[int, int, float, float, list[dict]]:
-        """Tokens, known tokens and both scores, with all words that are not frequent taken as unseen, and those words."""
-        model, words = self.model, tokens(text)
-        found = np.fromiter(map(self.find.__getitem__, [END, *words]), np.int64, len(words) + 1)
+    def score(self, texts: pa.Array) -> pa.StructArray:
+        """Tokens, known tokens and both scores of each text, with all words that are not frequent taken as unseen, and those words."""
+        model, size = self.model, len(texts)
+        words, numbers = coded(texts)
+        found = symbols_of(words, self.known)[numbers]
         before, rows = model.before[found[:-1]], found[1:]
+        text = np.cumsum(numbers[:-1] == 0) - 1
         known = rows < len(model.rows)
         other = np.flatnonzero(~known)
-        base = np.log10(model.counts[rows[known]] + 1).sum() - len(words) * np.log10(model.total + model.distinct + 1)
-        score = model.moves[before[known], model.classes[rows[known]]].sum() + model.shares[rows[known]].sum()
-        shapes = CLASSES + rows[other] - len(model.rows)
-        unseen = model.moves[before[other], shapes] + model.unseen[shapes]
-        self.find.trim()
-        rare = [{"word": words[i], "before": b, "unseen": u} for i, b, u in zip(other, before[other].tolist(), unseen.tolist())]
-        return len(words), int(known.sum()), float(base), float(score + unseen.sum()), rare
+        n_tokens = np.bincount(text, minlength=size)
+        base = np.bincount(text[known], np.log10(model.counts + 1)[rows[known]], size) - n_tokens * np.log10(model.total + model.distinct + 1)
+        shape_classes = CLASSES + rows[other] - len(model.rows)
+        unseen = model.moves[before[other], shape_classes] + model.unseen[shape_classes]
+        score = np.bincount(text[known], model.moves[before[known], model.classes[rows[known]]] + model.shares[rows[known]], size)
+        score += np.bincount(text[other], unseen, size)
+        rare = [words.take(pa.array(numbers[1:][other])), pa.array(before[other], pa.int32()), pa.array(unseen)]
+        ends = pa.array(np.cumsum([0, *np.bincount(text[other], minlength=size)]), pa.int32())
+        lists = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(rare, ["word", "before", "unseen"]))
+        columns = [pa.array(n_tokens, pa.int64()), pa.array(np.bincount(text[known], minlength=size), pa.int64()), pa.array(base), pa.array(score), lists]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "base", "score", "rare"])
 
 
 @functools.lru_cache(maxsize=1)
@@ -362,15 +384,10 @@ def score_texts(documents: DataFrame, model: ClassModel, words: DataFrame) -> Da
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
     fields = "n_tokens bigint, n_known bigint, base double, score double, rare array<struct<word:binary,before:int,unseen:double>>"
-    kind = pa.struct([
-        ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
-        ("rare", pa.list_(pa.struct([("word", pa.binary()), ("before", pa.int32()), ("unseen", pa.float64())]))),
-    ])
 
     @F.arrow_udf(fields)
     def scored(texts: pa.Array) -> pa.Array:
-        names = [field.name for field in kind]
-        return pa.array([dict(zip(names, scorer(shared).score(t))) for t in texts.to_pylist()], kind)
+        return scorer(shared).score(texts)
 
     parts = documents.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row"), scored("text").alias("s"))
     parts = written(parts.select("doc_id", "held_out", "row", "s.*"), "scored-texts")

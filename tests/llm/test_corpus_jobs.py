@@ -12,6 +12,7 @@ from array import array
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -245,6 +246,14 @@ def test_language_model(spark, scratch):
         assert math.isfinite(r.score) and r.score < 0
 
 
+@pytest.mark.parametrize("texts", [["ab c AB", "c"], [" Éa b\x0b", None, "", "\x1c \u00a0b a", "\n"], []])
+def test_words_of_a_batch_are_told_apart_together(texts):
+    words, numbers = class_lm.coded(pa.array(texts, pa.string()))
+    names = words.to_pylist()
+    assert [names[i] for i in numbers] == [class_lm.END, *(w for t in texts for w in class_lm.tokens(t))]
+    assert len({*names}) == len(names) and class_lm.shapes(words).tolist() == [*map(class_lm.shape, names)]
+
+
 def test_language_model_is_a_distribution_with_learned_classes(spark):
     rng = random.Random(6)
     # Two made-up kinds of words take turns, so that either kind predicts the other.

client_sessions: shuffle the requests of ordinary clients once

Symptom: For 0.01 GB of landed logs, client_sessions wrote and read 132 MB of shuffle data.
Evidence: Every request was shuffled by client and minute, again by visit and path, and the slices of each client three times more, although only busy clients need to be spread over tasks.
Fix: Clients with fewer rows than an average shuffle partition are ordered and summed in one task after one shuffle. Busy clients, found by a bounded estimate, keep the slices by minute.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 434 -> 357 s, shuffle 1.42 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.28 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 319 -> 201 MB; at 6 GB of input CPU 1486 -> 1179 s, shuffle 8.81 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.66 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 1107 -> 503 MB; with hot keys, at 1 GB of input CPU 408 -> 374 s, shuffle 1.27 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.27 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -20,7 +20,7 @@ from logtables.functions.access import (
     status_class,
 )
 from logtables.operators.ranking import top_n_per_group
-from logtables.operators.sessions import assign_sessions
+from logtables.operators.sessions import assign_sessions, busy_keys
 from logtables.schemas import ACCESS_COLUMNS
 
 
@@ -181,14 +181,41 @@ def approx_size_quantiles_by_method(logs: DataFrame, accuracy: int = 10000) -> D
 
 
 def client_sessions(logs: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 60) -> DataFrame:
-    """Visits per client: requests separated by more than ``gap_minutes`` start a new one."""
-    df = with_request_time(logs).withColumn("_t", F.unix_micros("request_time"))
-    df = assign_sessions(df, ["ipAddress"], "_t", gap_minutes * 60 * 1_000_000, bucket_seconds * 1_000_000)
-    return df.groupBy("ipAddress", F.timestamp_micros("session_start").alias("session_start")).agg(
-        F.max("request_time").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"),
-        F.sum("contentSize").cast("long").alias("bytes"),
-        F.count_distinct("endpoint").alias("paths"),
+    """Visits per client: requests separated by more than ``gap_minutes`` start a new one.
+
+    The requests of an ordinary client meet in one task and are shuffled once.
+    Those of a busy client are spread over tasks by slices of ``bucket_seconds``.
+    """
+    busy = F.broadcast(busy_keys(logs, "ipAddress"))
+    visit = ["ipAddress", "session_start"]
+
+    def sessions(requests: DataFrame, bucket: int | None = None) -> DataFrame:
+        df = with_request_time(requests).withColumn("_t", F.unix_micros("request_time"))
+        return assign_sessions(df, ["ipAddress"], "_t", gap_minutes * 60 * 1_000_000, bucket)
+
+    end, requests, size = F.max("_t"), F.count(F.lit(1)), F.sum("contentSize")
+    spread = sessions(logs.join(busy, "ipAddress", "left_semi"), bucket_seconds * 1_000_000).groupBy(*visit).agg(
+        end.alias("_end"), requests.alias("requests"), size.alias("bytes"), F.count_distinct("endpoint").alias("paths")
+    )
+    # Running totals over a visit sorted by path: its last row has them in full, and no
+    # hash table of paths is held in memory. Null paths sort first and count as none.
+    w = Window.partitionBy(*visit).orderBy("endpoint")
+    paths = F.dense_rank().over(w) - F.max(F.col("endpoint").isNull().cast("int")).over(w)
+    ordinary = sessions(logs.join(busy, "ipAddress", "left_anti")).select(
+        *visit,
+        end.over(w).alias("_end"),
+        requests.over(w).alias("requests"),
+        size.over(w).alias("bytes"),
+        paths.cast("long").alias("paths"),
+        F.lead("_t").over(w).isNull().alias("_last"),
+    ).where("_last").drop("_last")
+    return ordinary.unionByName(spread).select(
+        "ipAddress",
+        F.timestamp_micros("session_start").alias("session_start"),
+        F.timestamp_micros("_end").alias("session_end"),
+        "requests",
+        F.col("bytes").cast("long").alias("bytes"),
+        "paths",
     )
 
 

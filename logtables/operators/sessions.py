@@ -4,7 +4,9 @@ A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key to
 one task, so a client sending a tenth of all traffic becomes one enormous task.
 Here rows are first split by (key, time bucket): sessions are found inside each
 bucket in parallel, and only a one-row summary per (key, bucket) is ordered per
-key to stitch sessions that cross bucket edges.
+key to stitch sessions that cross bucket edges. Keys with few rows need none of
+this: ``busy_keys`` tells them apart, and a plain window serves them with one
+shuffle.
 """
 
 from __future__ import annotations
@@ -15,12 +17,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def busy_keys(df: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that hold more rows than a shuffle partition does on average.
+
+    There are fewer of them than partitions, and never more than 10,000, so the
+    result can be broadcast whatever the number of rows. Counts are estimates
+    from one pass with bounded memory; use them to spread work only.
+    """
+    most = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 10_000)
+    top = df.agg(
+        F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(10 * most)).alias("_top"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    return top.select(F.inline("_top"), "_rows").where(F.col("count") * most > F.col("_rows")).select(F.col("item").alias(key))
+
+
 def assign_sessions(
     df: DataFrame,
     keys: Sequence[str],
     t: str,
     gap: int,
-    bucket: int,
+    bucket: int | None = None,
     order: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Add ``session_start`` (the session's first ``t``) and ``_prev_same`` helpers.
@@ -28,13 +45,22 @@ def assign_sessions(
     ``t`` is a numeric time column (seconds or milliseconds, same unit as
     ``gap`` and ``bucket``). Per key, rows sorted by ``t`` start a new session
     at the first row and whenever the gap to the previous row exceeds ``gap``.
+    Rows with a null key or time are left out.
     ``bucket`` is the width of the parallel time slices; it only affects speed.
+    Without it, one task orders all rows of a key: one shuffle, after which
+    grouping by the keys needs no other, but only for keys that are not busy.
     ``order`` adds tie-breaking sort columns after ``t``.
 
-    Besides ``session_start`` the result carries ``_bucket`` and ``_seq_first``
+    With ``bucket`` the result also carries ``_bucket`` and ``_seq_first``
     (true for the first row of its bucket), used to pair consecutive rows.
     """
     tc = F.col(t)
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(tc, *order)
+        rows = df.dropna(subset=[*keys, t]).withColumn("_prev_t", F.lag(tc).over(w))
+        first = F.col("_prev_t").isNull() | ((tc - F.col("_prev_t")) > F.lit(gap))
+        start = F.max(F.when(first, tc)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return rows.withColumn("session_start", start).drop("_prev_t")
     b = F.floor(tc / F.lit(bucket)).cast("long")
     w = Window.partitionBy(*keys, "_bucket").orderBy(tc, *order)
     rows = df.withColumn("_bucket", b)

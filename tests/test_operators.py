@@ -1,14 +1,16 @@
 """Sessions, graphs, sketches and percentiles against brute-force versions on built rows."""
 
+import datetime as dt
 import math
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from logtables.operators.access_reports import exact_percentiles
+from logtables.operators.access_reports import client_sessions, exact_percentiles
 from logtables.operators.graph import bipartite_components, pagerank
-from logtables.operators.sessions import assign_sessions, previous_in_session
+from logtables.operators.sessions import assign_sessions, busy_keys, previous_in_session
 from logtables.operators.sketches import heavy_hitters
 
 
@@ -39,6 +41,48 @@ def test_sessions_cross_buckets(spark):
     assert sorted(tuple(r) for r in got) == brute_sessions(rows, 10)
 
 
+def test_sessions_of_ordinary_keys_take_one_shuffle(spark):
+    rng = random.Random(4)
+    rows = [(key, rng.randrange(-300, 300)) for key in "abc" for _ in range(60)] + [("a", 5), ("a", 5)]
+    df = spark.createDataFrame([*rows, (None, 1), ("a", None)], "k string, t long")
+    got = assign_sessions(df, ["k"], "t", gap=10)
+    assert sorted(tuple(r) for r in got.collect()) == brute_sessions(rows, 10)
+    plan = got.groupBy("k", "session_start").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_busy_keys_hold_more_than_an_average_partition(spark):
+    rows = [("hot",)] * 40 + [("warm",)] * 20 + [(None,)] * 30 + [(f"c{i}",) for i in range(50)]
+    df = spark.createDataFrame(rows, "k string")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    expected = {k for k, n in (("hot", 40), ("warm", 20), (None, 30)) if n * parts > len(rows)}
+    assert {r.k for r in busy_keys(df, "k").collect()} == expected
+    assert busy_keys(df.limit(0), "k").count() == 0
+
+
+def test_client_sessions_of_busy_and_ordinary_clients(spark):
+    rng = random.Random(6)
+    requests = [("hot", 60 * rng.randrange(3000), f"/{rng.randrange(9)}", 1) for _ in range(300)]
+    requests += [(f"c{i % 40}", 60 * rng.randrange(900), f"/{rng.randrange(3)}", i) for i in range(200)]
+    requests += [(ip, s, None, n) for ip, s, _, n in requests[::9]] + requests[:20] + requests[-20:]
+    day = dt.datetime(2025, 3, 1)
+    text = [(ip, (day + dt.timedelta(seconds=s)).strftime("%d/%b/%Y:%H:%M:%S +0000"), e, n) for ip, s, e, n in requests]
+    text += [(None, text[0][1], "/", 1), ("hot", "no time", "/", 1), ("c1", None, "/", 1)]
+    logs = spark.createDataFrame(text, "ipAddress string, dateTimeString string, endpoint string, contentSize long")
+    starts = {(k, t): s for k, t, s in brute_sessions([r[:2] for r in requests], 1800)}
+    expected = {}
+    for ip, s, endpoint, size in requests:
+        expected.setdefault((ip, starts[ip, s]), []).append((s, endpoint, size))
+    got = client_sessions(logs).select(
+        "ipAddress", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "requests", "bytes", "paths"
+    )
+    zero = int(day.replace(tzinfo=dt.timezone.utc).timestamp())
+    assert sorted(tuple(r) for r in got.collect()) == sorted(
+        (ip, zero + start, zero + max(r[0] for r in rs), len(rs), sum(r[2] for r in rs), len({r[1] for r in rs} - {None}))
+        for (ip, start), rs in expected.items()
+    )
+
+
 def test_previous_in_session(spark):
     rows = [("c", 0, "/a"), ("c", 3, "/b"), ("c", 3, "/a"), ("c", 20, "/c"), ("c", 45, "/d"), ("d", 1, "/x")]
     df = spark.createDataFrame(rows, "k string, t long, v string")

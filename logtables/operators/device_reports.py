device_app_sessions: add events up in slices before ordering them

Symptom: For 0.01 GB of landed events, device_app_sessions wrote and read 58 MB of shuffle data.
Evidence: Five shuffles carried nearly every event, since events were joined back to the minute they lie in and then grouped again; the table was also scanned twice.
Fix: Events of a device and app are counted per slice of time no longer than the gap, which no session boundary can cut, and only these counts are put in order. The width of slices follows from the gap, so app_sessions has no bucket_ms any more.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 248 -> 171 s, shuffle 0.63 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.05 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 185 -> 101 MB; at 6 GB of input CPU 647 -> 372 s, shuffle 3.86 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.32 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 1007 -> 503 MB; with hot keys, at 1 GB of input CPU 247 -> 171 s, shuffle 0.57 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 185 -> 84 MB.

@@ -6,7 +6,7 @@ stored (case, spaces and Unicode).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtables.functions.device import event_date
@@ -88,13 +88,26 @@ def travel_distance(events: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
     )
 
 
-def app_sessions(events: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int = 60_000) -> DataFrame:
-    """Sessions per (deviceId, appName): events more than ``gap_ms`` apart start a new one."""
+def app_sessions(events: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+    """Sessions per (deviceId, appName): events more than ``gap_ms`` apart start a new one.
+
+    Events are first added up in slices of time no longer than the gap, which no
+    session boundary can cut. However many events one device sends, only a row
+    per slice is left of them when its slices are put in order.
+    """
     df = events.where(F.col("appName").isNotNull() & (F.col("time") != 0))
-    df = assign_sessions(df, ["deviceId", "appName"], "time", gap_ms, bucket_ms)
-    return df.groupBy("deviceId", "appName", "session_start").agg(
-        F.max("time").alias("session_end"), F.count(F.lit(1)).alias("events")
+    # Null stands for the one slice that would begin below the least long.
+    begin = F.try_subtract("time", F.pmod("time", F.lit(max(gap_ms, 1))))
+    df = df.groupBy("deviceId", "appName", begin.alias("_slice")).agg(
+        F.min("time").alias("time"), F.max("time").alias("_last"), F.count(F.lit(1)).alias("events")
     )
+    df = assign_sessions(df, ["deviceId", "appName"], "time", gap_ms, until="_last")
+    # The last slice of a session has its running count in full; a hash table of sessions would take more memory.
+    session = ["deviceId", "appName", "session_start"]
+    w = Window.partitionBy(*session).orderBy("time")
+    ends = F.lead("time").over(w).isNull().alias("_ends")
+    df = df.select(*session, F.col("_last").alias("session_end"), F.sum("events").over(w).alias("events"), ends)
+    return df.where("_ends").drop("_ends")
 
 
 def retention_cohorts(events: DataFrame) -> DataFrame:

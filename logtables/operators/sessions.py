@@ -39,6 +39,7 @@ def assign_sessions(
     gap: int,
     bucket: int | None = None,
     order: Sequence[str | Column] = (),
+    until: str | None = None,
 ) -> DataFrame:
     """Add ``session_start`` (the session's first ``t``) and ``_prev_same`` helpers.
 
@@ -50,6 +51,8 @@ def assign_sessions(
     Without it, one task orders all rows of a key: one shuffle, after which
     grouping by the keys needs no other, but only for keys that are not busy.
     ``order`` adds tie-breaking sort columns after ``t``.
+    ``until``, for use without ``bucket``, names the last time of rows that each
+    stand for a stretch of events since ``t``; stretches of a key do not overlap.
 
     With ``bucket`` the result also carries ``_bucket`` and ``_seq_first``
     (true for the first row of its bucket), used to pair consecutive rows.
@@ -57,7 +60,7 @@ def assign_sessions(
     tc = F.col(t)
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy(tc, *order)
-        rows = df.dropna(subset=[*keys, t]).withColumn("_prev_t", F.lag(tc).over(w))
+        rows = df.dropna(subset=[*keys, t]).withColumn("_prev_t", F.lag(until or t).over(w))
         first = F.col("_prev_t").isNull() | ((tc - F.col("_prev_t")) > F.lit(gap))
         start = F.max(F.when(first, tc)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return rows.withColumn("session_start", start).drop("_prev_t")

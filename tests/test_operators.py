@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtables.operators.access_reports import client_sessions, exact_percentiles
+from logtables.operators.device_reports import app_sessions
 from logtables.operators.graph import bipartite_components, pagerank
 from logtables.operators.sessions import assign_sessions, busy_keys, previous_in_session
 from logtables.operators.sketches import heavy_hitters
@@ -83,6 +84,21 @@ def test_client_sessions_of_busy_and_ordinary_clients(spark):
     )
 
 
+@pytest.mark.parametrize("gap", [0, 1, 10, 1000])
+def test_app_sessions_travel_as_slices(spark, gap):
+    rng = random.Random(gap)
+    rows = [(rng.randrange(3), rng.choice("ab"), rng.randrange(-900, 900) or 1) for _ in range(300)]
+    rows += rows[:20] + [(7, "a", -(1 << 63)), (7, "a", 5 - (1 << 63)), (8, "a", (1 << 63) - 1), (8, "a", (1 << 63) - 12)]
+    left_out = [(None, "a", 1), (1, None, 1), (1, "a", None), (1, "a", 0)]
+    events = spark.createDataFrame(rows + left_out, "deviceId long, appName string, time long")
+    expected = {}
+    for key, t, start in brute_sessions([(r[:2], r[2]) for r in rows], gap):
+        expected.setdefault((*key, start), []).append(t)
+    got = app_sessions(events, gap)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert sorted(tuple(r) for r in got.collect()) == sorted((*k, max(ts), len(ts)) for k, ts in expected.items())
+
+
 def test_previous_in_session(spark):
     rows = [("c", 0, "/a"), ("c", 3, "/b"), ("c", 3, "/a"), ("c", 20, "/c"), ("c", 45, "/d"), ("d", 1, "/x")]
     df = spark.createDataFrame(rows, "k string, t long, v string")

@@ -3,16 +3,18 @@
 import datetime as dt
 import math
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logtables.operators.access_reports import client_sessions, exact_percentiles
+from logtables.operators.access_reports import client_sessions, count_copies, exact_percentiles
 from logtables.operators.device_reports import app_sessions
 from logtables.operators.graph import bipartite_components, pagerank
 from logtables.operators.sessions import assign_sessions, busy_keys, previous_in_session
 from logtables.operators.sketches import heavy_hitters
+from logtables.schemas import ACCESS_LOG
 
 
 def brute_sessions(rows, gap):
@@ -99,6 +101,17 @@ def test_app_sessions_travel_as_slices(spark, gap):
     assert sorted(tuple(r) for r in got.collect()) == sorted((*k, max(ts), len(ts)) for k, ts in expected.items())
 
 
+def test_copies_are_shuffled_with_steady_columns_first(spark):
+    row = ("10.0.0.1", "-", "-", "09/Mar/2025:07:08:41 +0000", "GET", "/", "HTTP/1.1", 200, 5)
+    empty = (None, *row[1:])
+    got = count_copies(spark.createDataFrame([row, empty, row, empty, empty], ACCESS_LOG))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    keys = re.search(r"Exchange hashpartitioning\((.*)\), ENSURE", plan)[1]
+    assert re.findall(r"([a-zA-Z]+)#", keys)[::8] == ["protocol", "endpoint"]
+    assert got.columns == [*ACCESS_LOG.names, "copies"]
+    assert {tuple(r) for r in got.collect()} == {(*row, 2), (*empty, 3)}
+
+
 def test_previous_in_session(spark):
     rows = [("c", 0, "/a"), ("c", 3, "/b"), ("c", 3, "/a"), ("c", 20, "/c"), ("c", 45, "/d"), ("d", 1, "/x")]
     df = spark.createDataFrame(rows, "k string, t long, v string")
